@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from yearpanel.operators import analyses as A
+from yearpanel.operators import approx as X
 from yearpanel.operators import cleaning as C
+from yearpanel.operators import grouped as G
+from yearpanel.operators import quality as Q
 from yearpanel.operators import report as R
 from yearpanel.plans.report_run import DEFAULT_INDICATOR, ReportParams, result_counts, run_report
 from yearpanel.session import load_table
@@ -145,8 +146,74 @@ def report_from_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return run_report_counts(spark, folder)
 
 
-def _unused(*_: object) -> None:
-    return None
+# Every continent and year at once ---------------------------------------------------
+
+
+def top_n_every_continent_year(spark: SparkSession, folder: str) -> DataFrame:
+    return G.top_n_every_continent_year(indicator_panel(spark, folder), 10)
+
+
+def bottom_n_every_continent_year(spark: SparkSession, folder: str) -> DataFrame:
+    return G.bottom_n_every_continent_year(indicator_panel(spark, folder), 10)
+
+
+def growth_rate_every_continent(spark: SparkSession, folder: str) -> DataFrame:
+    return G.growth_rate_every_continent(indicator_panel(spark, folder))
+
+
+def continent_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return G.continent_year_totals(indicator_panel(spark, folder))
+
+
+def contribution_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return G.contribution_by_year(indicator_panel(spark, folder))
+
+
+def rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    return G.rank_history(indicator_panel(spark, folder))
+
+
+def decline_streak_length(spark: SparkSession, folder: str) -> DataFrame:
+    return G.decline_streak_length(indicator_panel(spark, folder))
+
+
+# Data quality ----------------------------------------------------------------------
+
+
+def cell_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.cell_quality_by_file(wide_rows(spark, folder))
+
+
+def quarantine_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.quarantine_bad_cells(wide_rows(spark, folder))
+
+
+def duplicate_country_years(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_country_years(clean_wide_rows(spark, folder))
+
+
+def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_landings(wide_rows(spark, folder).select("file_id", "row_no"))
+
+
+def indicator_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.indicator_year_coverage(clean_wide_rows(spark, folder))
+
+
+def country_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.country_catalog(clean_wide_rows(spark, folder))
+
+
+# Approximate summaries --------------------------------------------------------------
+
+
+def approx_distinct_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_distinct_countries(indicator_panel(spark, folder))
+
+
+def approx_median_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_median_by_continent_year(indicator_panel(spark, folder))
 
 
-_ = F
+def approx_growth_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return X.approx_growth_percentiles(growth_rate_every_continent(spark, folder))
