@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+
 from yearpanel.operators import analyses as A
 from yearpanel.operators import approx as X
 from yearpanel.operators import cleaning as C
 from yearpanel.operators import grouped as G
 from yearpanel.operators import quality as Q
 from yearpanel.operators import report as R
+from yearpanel.sources import csv_text as CSV
+from yearpanel.sources import json_text as JSON
 from yearpanel.plans.report_run import DEFAULT_INDICATOR, ReportParams, result_counts, run_report
 from yearpanel.session import load_table
 
@@ -217,3 +220,42 @@ def approx_median_by_continent_year(spark: SparkSession, folder: str) -> DataFra
 
 def approx_growth_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return X.approx_growth_percentiles(growth_rate_every_continent(spark, folder))
+
+
+# Raw CSV and JSON uploads ------------------------------------------------------------
+
+
+def csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "csv_lines")
+
+
+def json_docs(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "json_docs")
+
+
+def read_wide_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.read_wide_csv(csv_lines(spark, folder))
+
+
+def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.normalize_headers(csv_lines(spark, folder))
+
+
+def csv_header_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.csv_header_audit(csv_lines(spark, folder))
+
+
+def csv_row_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return CSV.csv_row_shape_audit(csv_lines(spark, folder))
+
+
+def read_wide_json(spark: SparkSession, folder: str) -> DataFrame:
+    return JSON.read_wide_json(json_docs(spark, folder))
+
+
+def read_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return JSON.read_json_envelope(json_docs(spark, folder))
+
+
+def json_doc_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return JSON.json_doc_validation(json_docs(spark, folder))
