@@ -17,11 +17,15 @@ continent_contribution        ignored    range       excluded  dropped         k
 ============================  =========  ==========  ========  ==============  ============
 
 Sums are taken in the value's own type and cast to double afterwards, so a decimal
-panel sums exactly. Every tie is broken by name, ascending.
+panel sums exactly. Every tie is broken by name, ascending. Each analysis takes
+``by``: extra grouping columns (an indicator code, a request id) for which it runs
+separately inside one plan; grouped results are left unsorted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,43 +58,56 @@ def in_range(start: int, end: int) -> Column:
     return F.col("year").between(F.lit(start), F.lit(end))
 
 
-def _ranked(df: DataFrame, n: int, ascending: bool) -> DataFrame:
+def ranked(df: DataFrame, n: int, ascending: bool, by: Sequence[str] = ()) -> DataFrame:
+    """Rank ``gdp`` per ``by`` group (name breaks ties) and keep the first ``n``.
+
+    Without groups the limit runs before the ranking window, so Spark plans a top-k
+    (TakeOrderedAndProject). With groups, ``row_number() <= n`` becomes a
+    WindowGroupLimit that trims each group to ``n`` rows before the shuffle.
+    """
     order = [F.col("gdp").asc() if ascending else F.col("gdp").desc(), F.col("country").asc()]
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        out = df.withColumn("rank", F.row_number().over(w).cast("int"))
+        return out.where(F.col("rank") <= n).select(*by, "rank", "country", "gdp")
     top = df.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "country", "gdp"
     )
 
 
-def _country_sums(df: DataFrame, continent: str, year: int) -> DataFrame:
+def _country_sums(df: DataFrame, continent: str, year: int, by: Sequence[str]) -> DataFrame:
     return (
         df.where(
             (F.col("continent") == F.lit(continent))
             & (F.col("year") == F.lit(year))
             & F.col("country").isNotNull()
         )
-        .groupBy("country")
+        .groupBy(*by, "country")
         .agg(F.sum("value").cast("double").alias("gdp"))
     )
 
 
-def top_n(df: DataFrame, continent: str = "Asia", year: int = 2015, n: int = 10) -> DataFrame:
+def top_n(
+    df: DataFrame, continent: str = "Asia", year: int = 2015, n: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``n`` largest countries of one continent in one year by summed value.
 
     Rows of one country are summed (unrounded). Ranks are 1..n without gaps even on
-    ties, which go to the earlier name. The limit runs before the ranking window, so
-    Spark plans a top-k (TakeOrderedAndProject) instead of a full sort.
+    ties, which go to the earlier name. ``by`` ranks separately per group.
     """
     check_year("year", year)
     check_count("n", n)
-    return _ranked(_country_sums(df, continent, year), n, ascending=False)
+    return ranked(_country_sums(df, continent, year, by), n, False, by)
 
 
-def bottom_n(df: DataFrame, continent: str = "Asia", year: int = 2015, n: int = 10) -> DataFrame:
+def bottom_n(
+    df: DataFrame, continent: str = "Asia", year: int = 2015, n: int = 10, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``n`` smallest countries of one continent in one year; see :func:`top_n`."""
     check_year("year", year)
     check_count("n", n)
-    return _ranked(_country_sums(df, continent, year), n, ascending=True)
+    return ranked(_country_sums(df, continent, year, by), n, True, by)
 
 
 def growth_steps(df: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFrame:
@@ -102,7 +119,8 @@ def growth_steps(df: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFra
 
 
 def growth_rate(
-    df: DataFrame, continent: str = "Asia", start: int = 2000, end: int = 2020
+    df: DataFrame, continent: str = "Asia", start: int = 2000, end: int = 2020,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Percent change from each country's previous observation, one continent and range.
 
@@ -116,11 +134,13 @@ def growth_rate(
         (F.col("continent") == F.lit(continent))
         & in_range(start, end)
         & F.col("country").isNotNull()
-    ).select("country", "year", F.col("value").cast("double").alias("value"))
-    return growth_steps(rows).select("country", "year", "value", "growth_pct")
+    ).select(*by, "country", "year", F.col("value").cast("double").alias("value"))
+    return growth_steps(rows, (*by, "country")).select(*by, "country", "year", "value", "growth_pct")
 
 
-def avg_by_continent(df: DataFrame, start: int = 2000, end: int = 2020) -> DataFrame:
+def avg_by_continent(
+    df: DataFrame, start: int = 2000, end: int = 2020, by: Sequence[str] = ()
+) -> DataFrame:
     """Mean value per continent over country-year rows of a range, largest first.
 
     ``Global`` rows are kept as their own group; null continents are dropped. Sorted by
@@ -130,27 +150,31 @@ def avg_by_continent(df: DataFrame, start: int = 2000, end: int = 2020) -> DataF
     check_year("end", end)
     g = (
         df.where(in_range(start, end) & F.col("continent").isNotNull())
-        .groupBy("continent")
+        .groupBy(*by, "continent")
         .agg((F.sum("value").cast("double") / F.count("value")).alias("_mean"))
     )
-    return g.orderBy(F.desc("_mean"), "continent").select(
-        "continent", round2("_mean").alias("avg_gdp")
-    )
+    if not by:
+        g = g.orderBy(F.desc("_mean"), "continent")
+    return g.select(*by, "continent", round2("_mean").alias("avg_gdp"))
 
 
-def global_trend(df: DataFrame, start: int = 2000, end: int = 2020) -> DataFrame:
+def global_trend(
+    df: DataFrame, start: int = 2000, end: int = 2020, by: Sequence[str] = ()
+) -> DataFrame:
     """Total value per year of a range, leaving out ``Global`` rows (null continents kept)."""
     check_year("start", start)
     check_year("end", end)
-    return (
+    out = (
         df.where(in_range(start, end) & not_global())
-        .groupBy("year")
+        .groupBy(*by, "year")
         .agg(F.sum("value").cast("double").alias("total_gdp"))
-        .orderBy("year")
     )
+    return out if by else out.orderBy("year")
 
 
-def fastest_growing(df: DataFrame, start: int = 2000, end: int = 2020) -> DataFrame:
+def fastest_growing(
+    df: DataFrame, start: int = 2000, end: int = 2020, by: Sequence[str] = ()
+) -> DataFrame:
     """Growth of each continent's total from ``start`` to ``end``, one winner flagged.
 
     Each endpoint sum covers whichever countries report that year; a continent lacking
@@ -167,17 +191,17 @@ def fastest_growing(df: DataFrame, start: int = 2000, end: int = 2020) -> DataFr
             & not_global()
             & F.col("year").isin(F.lit(start), F.lit(end))
         )
-        .groupBy("continent")
+        .groupBy(*by, "continent")
         .agg(
             F.sum(F.when(F.col("year") == F.lit(start), F.col("value"))).cast("double").alias("s"),
             F.sum(F.when(F.col("year") == F.lit(end), F.col("value"))).cast("double").alias("e"),
         )
         .where(F.col("s").isNotNull() & F.col("e").isNotNull())
     )
-    return flag_fastest(totals, [])
+    return flag_fastest(totals, list(by))
 
 
-def flag_fastest(totals: DataFrame, by: list[str]) -> DataFrame:
+def flag_fastest(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     """From endpoint sums ``s`` and ``e`` per ``by`` + continent, the ranked growth rows."""
     growth = totals.withColumn(
         "growth_pct", round2((F.col("e") - F.col("s")) / F.col("s") * F.lit(100.0))
@@ -195,15 +219,15 @@ def flag_fastest(totals: DataFrame, by: list[str]) -> DataFrame:
     return out if by else out.orderBy(*order)
 
 
-def decline_table(df: DataFrame) -> DataFrame:
+def decline_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Current decline streak of every country outside ``Global`` (null continents kept)."""
     rows = df.where(not_global() & F.col("country").isNotNull()).select(
-        "country", "continent", "year", "value"
+        *by, "country", "continent", "year", "value"
     )
-    return decline_streaks(rows, ["country"], group="continent")
+    return decline_streaks(rows, [*by, "country"], group="continent")
 
 
-def consistent_decline(df: DataFrame, n: int = 5) -> DataFrame:
+def consistent_decline(df: DataFrame, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Countries whose last ``n`` observed changes are all strict declines.
 
     Uses all years. A country qualifies when its current streak (see
@@ -213,21 +237,21 @@ def consistent_decline(df: DataFrame, n: int = 5) -> DataFrame:
     non-null one.
     """
     check_count("decline length", n)
-    streaks = decline_table(df)
-    return (
-        streaks.where(F.col("streak") >= F.lit(n))
-        .select(
-            "country",
-            "continent",
-            F.col("last_year").cast("int").alias("last_year"),
-            round2(F.col("last_value").cast("double")).alias("last_gdp"),
-            F.lit(n).cast("int").alias("years_of_decline"),
-        )
-        .orderBy("country")
+    streaks = decline_table(df, by)
+    out = streaks.where(F.col("streak") >= F.lit(n)).select(
+        *by,
+        "country",
+        "continent",
+        F.col("last_year").cast("int").alias("last_year"),
+        round2(F.col("last_value").cast("double")).alias("last_gdp"),
+        F.lit(n).cast("int").alias("years_of_decline"),
     )
+    return out if by else out.orderBy("country")
 
 
-def continent_contribution(df: DataFrame, start: int = 2000, end: int = 2020) -> DataFrame:
+def continent_contribution(
+    df: DataFrame, start: int = 2000, end: int = 2020, by: Sequence[str] = ()
+) -> DataFrame:
     """Each continent's percent share of the range total (``Global``, null excluded).
 
     Shares come from unrounded totals; the order uses the rounded share. The grand
@@ -237,11 +261,11 @@ def continent_contribution(df: DataFrame, start: int = 2000, end: int = 2020) ->
     check_year("end", end)
     t = (
         df.where(in_range(start, end) & not_global() & F.col("continent").isNotNull())
-        .groupBy("continent")
+        .groupBy(*by, "continent")
         .agg(F.sum("value").cast("double").alias("_t"))
     )
-    share = round2(F.col("_t") / F.sum("_t").over(Window.partitionBy()) * F.lit(100.0))
-    return (
-        t.select("continent", round2("_t").alias("total_gdp"), share.alias("contribution_pct"))
-        .orderBy(F.desc("contribution_pct"), "continent")
+    share = round2(F.col("_t") / F.sum("_t").over(Window.partitionBy(*by)) * F.lit(100.0))
+    out = t.select(
+        *by, "continent", round2("_t").alias("total_gdp"), share.alias("contribution_pct")
     )
+    return out if by else out.orderBy(F.desc("contribution_pct"), "continent")

@@ -10,17 +10,23 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearpanel.operators import analyses as A
 from yearpanel.operators import approx as X
 from yearpanel.operators import cleaning as C
 from yearpanel.operators import grouped as G
 from yearpanel.operators import quality as Q
+from yearpanel.operators import releases as REL
 from yearpanel.operators import report as R
+from yearpanel.operators import requests as REQ
 from yearpanel.sources import csv_text as CSV
 from yearpanel.sources import json_text as JSON
-from yearpanel.plans.report_run import DEFAULT_INDICATOR, ReportParams, result_counts, run_report
-from yearpanel.session import load_table
+from yearpanel.operators.params import ReportParams
+from yearpanel.plans.report_run import DEFAULT_INDICATOR, result_counts, run_report
+from yearpanel.session import load_table, run_dir
+from yearpanel.sources.panel_table import panel_view, read_panel_table, upsert_latest
+from yearpanel.sources.sinks import write_table
 
 DEFAULTS = ReportParams()
 RANGE_YEARS = range(DEFAULTS.start_year, DEFAULTS.end_year + 1)
@@ -188,7 +194,9 @@ def cell_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quarantine_bad_cells(wide_rows(spark, folder))
+    """Store every dropped year cell with its reason and return the stored table."""
+    cells = Q.quarantine_bad_cells(wide_rows(spark, folder))
+    return write_table(cells, f"{run_dir(spark, 'bad_cells')}/quarantine")
 
 
 def duplicate_country_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,12 +258,92 @@ def csv_row_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_wide_json(spark: SparkSession, folder: str) -> DataFrame:
-    return JSON.read_wide_json(json_docs(spark, folder))
+    """Text cells of array documents; every other document is stored with a reason."""
+    docs = json_docs(spark, folder)
+    rejects = JSON.json_doc_validation(docs).where(F.col("shape") != JSON.ARRAY)
+    write_table(JSON.with_reason(rejects, "an array of records"),
+                f"{run_dir(spark, 'json_arrays')}/rejects")
+    return JSON.read_wide_json(docs)
 
 
 def read_json_envelope(spark: SparkSession, folder: str) -> DataFrame:
-    return JSON.read_json_envelope(json_docs(spark, folder))
+    """Text cells of data envelopes; every other document is stored with a reason."""
+    docs = json_docs(spark, folder)
+    rejects = JSON.json_doc_validation(docs).where(F.col("shape") != JSON.ENVELOPE_SHAPE)
+    write_table(JSON.with_reason(rejects, "an object with a data array"),
+                f"{run_dir(spark, 'json_envelopes')}/rejects")
+    return JSON.read_json_envelope(docs)
 
 
 def json_doc_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return JSON.json_doc_validation(json_docs(spark, folder))
+    """Classify every document and store the rejected ones with their reason."""
+    docs = json_docs(spark, folder)
+    write_table(JSON.json_rejects(docs), f"{run_dir(spark, 'json_validation')}/rejects")
+    return JSON.json_doc_validation(docs)
+
+
+# Releases and the manifest -----------------------------------------------------------
+
+
+def source_files(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "source_files")
+
+
+def latest_release_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every released panel row into a stored panel table and read it back."""
+    out = run_dir(spark, "latest_release")
+    rows = REL.released_rows(clean_wide_rows(spark, folder), source_files(spark, folder))
+    upsert_latest(spark, f"{out}/panel", rows, f"{out}/stage")
+    return panel_view(read_panel_table(spark, f"{out}/panel"))
+
+
+def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return REL.revision_changes(clean_wide_rows(spark, folder), source_files(spark, folder))
+
+
+def global_aggregate_check(spark: SparkSession, folder: str) -> DataFrame:
+    latest = REL.latest_release_panel(clean_wide_rows(spark, folder), source_files(spark, folder))
+    return REL.global_aggregate_check(latest)
+
+
+def file_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    validation = JSON.json_doc_validation(json_docs(spark, folder))
+    return REL.file_manifest_check(
+        source_files(spark, folder), wide_rows(spark, folder).select("file_id", "row_no"),
+        csv_lines(spark, folder), validation,
+    )
+
+
+def late_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return REL.late_file_arrivals(source_files(spark, folder))
+
+
+# Analyst requests --------------------------------------------------------------------
+
+
+def resolved_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return REQ.resolve_request_params(load_table(spark, folder, "report_requests"))
+
+
+def resolve_request_params(spark: SparkSession, folder: str) -> DataFrame:
+    return resolved_requests(spark, folder)
+
+
+def validate_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag request problems and store the rejected requests in a quarantine table."""
+    resolved = resolved_requests(spark, folder)
+    write_table(REQ.request_quarantine(resolved), f"{run_dir(spark, 'request_checks')}/quarantine")
+    return REQ.validate_report_requests(resolved)
+
+
+def top_n_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    return REQ.top_n_per_request(indicator_panel(spark, folder), resolved_requests(spark, folder))
+
+
+def decline_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    return REQ.decline_per_request(indicator_panel(spark, folder), resolved_requests(spark, folder))
+
+
+def fastest_growing_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    panel = indicator_panel(spark, folder)
+    return REQ.fastest_growing_per_request(panel, resolved_requests(spark, folder))

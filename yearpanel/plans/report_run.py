@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.operators import analyses as A
+from yearpanel.operators.params import ReportParams
+from yearpanel.session import shared_dir
 from yearpanel.operators.report import latest_growth, scale_contribution, scale_trend_to_peak
 
 # Result keys of a report run, in report order.
@@ -19,55 +21,38 @@ REPORT_KEYS = (
 DEFAULT_INDICATOR = "EOP.CUR.USD"
 
 
-@dataclass(frozen=True)
-class ReportParams:
-    """Report parameters; defaults are the shipped configuration."""
-
-    continent: str = "Asia"
-    start_year: int = 2000
-    end_year: int = 2020
-    top_n_year: int = 2015
-    decline_years: int = 5
-    n: int = 10
-
-    def __post_init__(self):
-        A.check_year("start_year", self.start_year)
-        A.check_year("end_year", self.end_year)
-        A.check_year("top_n_year", self.top_n_year)
-        A.check_count("decline_years", self.decline_years)
-        A.check_count("n", self.n)
-
-    def years(self) -> set[int] | None:
-        """Year columns the report reads; None means all (the decline uses every year)."""
-        return None
-
-
 def run_report(
-    panel: DataFrame, params: ReportParams | None = None, materialize: str | None = None
+    panel: DataFrame,
+    params: ReportParams | None = None,
+    materialize: str | None = None,
+    by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Run the eight analyses on one panel and return them by key.
 
     ``materialize`` decides how the panel is shared between the eight plans: ``None``
     leaves them independent, ``"persist"`` caches the panel (the caller unpersists) and
     ``"checkpoint"`` writes it to the session's checkpoint folder, which also cuts the
-    lineage so a lost executor does not recompute the cleaning.
+    lineage so a lost executor does not recompute the cleaning. ``by`` runs the report
+    separately for every value of those columns (for example ``indicator_code``).
     """
     p = params or ReportParams()
     if materialize == "persist":
         panel = panel.persist()
     elif materialize == "checkpoint":
+        shared_dir(panel.sparkSession)
         panel = panel.checkpoint(eager=True)
     elif materialize is not None:
         raise ValueError(f"unknown materialize mode: {materialize!r}")
+    s, e = p.start_year, p.end_year
     return {
-        "top_10": A.top_n(panel, p.continent, p.top_n_year, p.n),
-        "bottom_10": A.bottom_n(panel, p.continent, p.top_n_year, p.n),
-        "growth_rate": A.growth_rate(panel, p.continent, p.start_year, p.end_year),
-        "avg_continent": A.avg_by_continent(panel, p.start_year, p.end_year),
-        "global_trend": A.global_trend(panel, p.start_year, p.end_year),
-        "fastest": A.fastest_growing(panel, p.start_year, p.end_year),
-        "decline": A.consistent_decline(panel, p.decline_years),
-        "contribution": A.continent_contribution(panel, p.start_year, p.end_year),
+        "top_10": A.top_n(panel, p.continent, p.top_n_year, p.n, by=by),
+        "bottom_10": A.bottom_n(panel, p.continent, p.top_n_year, p.n, by=by),
+        "growth_rate": A.growth_rate(panel, p.continent, s, e, by=by),
+        "avg_continent": A.avg_by_continent(panel, s, e, by=by),
+        "global_trend": A.global_trend(panel, s, e, by=by),
+        "fastest": A.fastest_growing(panel, s, e, by=by),
+        "decline": A.consistent_decline(panel, p.decline_years, by=by),
+        "contribution": A.continent_contribution(panel, s, e, by=by),
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     Taken from the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Jobs that write tables need it; there is no machine-local fallback.
+    folder). On a cluster it must be set to storage every executor reaches. Only a
+    ``local`` master, where driver and executors share one machine, gets a fresh
+    temporary folder when the setting is absent.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set: set it to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set: set it to a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="yearpanel-checkpoints-")
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
