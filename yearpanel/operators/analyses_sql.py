@@ -253,8 +253,10 @@ FROM clean GROUP BY ALL"""
 
 COUNTRY_CATALOG_SQL = f"""WITH {CLEAN_CTE}
 SELECT country_code,
-       list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))) AS names,
-       list_sort(list_distinct(list(continent) FILTER (WHERE continent IS NOT NULL))) AS continents,
+       COALESCE(list_sort(list_distinct(list(country) FILTER (WHERE country IS NOT NULL))),
+                []) AS names,
+       COALESCE(list_sort(list_distinct(list(continent) FILTER (WHERE continent IS NOT NULL))),
+                []) AS continents,
        CAST(MIN(year) AS INTEGER) AS first_year, CAST(MAX(year) AS INTEGER) AS last_year,
        COUNT(DISTINCT indicator_code) AS indicators, COUNT(*) AS rows
 FROM clean WHERE country_code IS NOT NULL GROUP BY country_code"""
