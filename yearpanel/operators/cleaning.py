@@ -10,10 +10,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.functions import is_valid_value, parse_number, strip
+from yearpanel.operators.partitioning import spread
 
 # Our column names for the five id columns of a wide upload, keyed by the source header.
 SOURCE_ID_NAMES = {
@@ -92,6 +93,7 @@ def unpivot_years(
     _require_years(df)
     ycols = year_columns(df, years)
     ids = [*carry, *ID_COLUMNS]
+    df = spread(df.select(*ids, *[F.col(f"`{name}`") for name, _ in ycols]))
     if not ycols:
         empty = df.select(*ids, F.lit(None).cast("int").alias("year"),
                           F.lit(None).cast("string").alias(cell))
@@ -137,10 +139,18 @@ def clean_wide_rows(
     carry = [c for c in carry if c in wide.columns]
     if indicator is not None:
         wide = wide.where(F.col("indicator_code") == F.lit(indicator))
-    labelled = trim_labels(wide)
-    cells = unpivot_years(labelled, carry=carry, years=years)
-    return cells_to_panel(cells).select(*carry, *PANEL_COLUMNS)
+    ids = [*carry, *ID_COLUMNS]
+    ycols = year_columns(wide, years)
+    labelled = spread(trim_labels(wide.select(*ids, *[F.col(f"`{n}`") for n, _ in ycols])))
+    if not ycols:
+        return labelled.select(*ids, F.lit(None).cast("int").alias("year"),
+                               F.lit(None).cast("double").alias("value")).where(F.lit(False))
+    # Parse every cell in the projection below the unpivot, so each is parsed once and
+    # the filter after the unpivot only compares numbers.
+    parsed = labelled.select(*ids, *[parse_number(F.col(f"`{n}`").cast("string")).alias(str(y))
+                                     for n, y in ycols])
+    long = parsed.unpivot(ids, [str(y) for _, y in ycols], "year", "value")
+    return long.where(F.col("value") > 0).select(
+        *carry, *ID_COLUMNS, F.col("year").cast("int").alias("year"), "value")
 
 
-def label_columns(prefix: str = "") -> list[Column]:
-    return [F.col(f"{prefix}{c}") for c in ID_COLUMNS]

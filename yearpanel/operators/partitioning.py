@@ -1,0 +1,22 @@
+"""Input spreading for per-row work that multiplies rows (unpivots, parsing)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's parallelism.
+
+    A small landed table is often one file with one row group, which Spark reads in a
+    single task; the unpivot and cell parsing after it would then run on one core. A
+    round-robin repartition of the (narrow) input fixes that. A large input already
+    has at least as many splits as cores and is returned unchanged, so no shuffle is
+    added at scale. Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -19,13 +19,14 @@ def write_table(
     """Write ``df`` to ``path`` (replacing it by default) and return the stored table.
 
     The returned DataFrame reads the written files with the same schema, so an empty
-    result still carries its columns. Partitioned writes sort each task's rows by the
-    partition columns first, so a task writes one file per partition value at a time.
+    result still carries its columns. Partitioned writes first rebalance rows by the
+    partition columns (adaptive execution splits a partition value that is too large and
+    merges small ones), so each folder gets few files instead of one per task.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
     if partition_by:
-        df = df.sortWithinPartitions(*partition_by)
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
