@@ -36,7 +36,7 @@ def write_table(
     reader = df.sparkSession.read.format(fmt).schema(df.schema)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(path)
+    return reader.load(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def write_results(
