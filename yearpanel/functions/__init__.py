@@ -1,4 +1,4 @@
-"""Column expressions shared by every operator. All are built-in Spark functions."""
+"""Column expressions shared by every operator: stripping, the cell number rule, rounding and labels. All are built-in Spark functions."""
 
 from yearpanel.functions.labels import bar_length, usd_label
 from yearpanel.functions.numbers import (

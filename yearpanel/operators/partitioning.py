@@ -12,10 +12,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     single task; the unpivot and cell parsing after it would then run on one core. A
     round-robin repartition of the (narrow) input fixes that. A large input already
     has at least as many splits as cores and is returned unchanged, so no shuffle is
-    added at scale. Streaming inputs are returned unchanged.
+    added at scale. Streaming inputs, and plans that already contain a shuffle (their
+    width is the shuffle's), are returned unchanged; counting the splits of a plan with a
+    shuffle would make adaptive execution run that shuffle first.
     """
     if df.isStreaming:
         return df
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if "Exchange" in plan or "AdaptiveSparkPlan" in plan:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

@@ -1 +1 @@
-"""streaming of yearpanel."""
+"""Structured Streaming jobs that process uploads and requests as they arrive."""
