@@ -32,6 +32,7 @@ CASES = {
     "top_n_every_continent_year": analyses_sql.TOP_N_EVERY_CONTINENT_YEAR_SQL,
     "bottom_n_every_continent_year": analyses_sql.BOTTOM_N_EVERY_CONTINENT_YEAR_SQL,
     "rank_history": analyses_sql.RANK_HISTORY_SQL,
+    "rank_changes": analyses_sql.RANK_CHANGES_SQL,
     "growth_rate_every_continent": analyses_sql.GROWTH_RATE_EVERY_CONTINENT_SQL,
     "continent_year_totals": analyses_sql.CONTINENT_YEAR_TOTALS_SQL,
     "contribution_by_year": analyses_sql.CONTRIBUTION_BY_YEAR_SQL,

@@ -184,6 +184,14 @@ SELECT continent, CAST(year AS INTEGER) AS year, country, gdp,
             AS INTEGER) AS rank
 FROM g"""
 
+RANK_CHANGES_SQL = f"""WITH r AS ({RANK_HISTORY_SQL}),
+l AS (SELECT continent, country, year, rank,
+             lag(year) OVER w AS prev_year, lag(rank) OVER w AS prev_rank
+      FROM r WINDOW w AS (PARTITION BY continent, country ORDER BY year))
+SELECT continent, country, year, rank, CAST(prev_year AS INTEGER) AS prev_year,
+       CAST(prev_rank AS INTEGER) AS prev_rank, CAST(prev_rank - rank AS INTEGER) AS rank_change
+FROM l WHERE prev_rank IS NOT NULL"""
+
 GROWTH_RATE_EVERY_CONTINENT_SQL = f"""WITH {PANEL_CTE},
 l AS (SELECT continent, country, year, value,
              lag(value) OVER (PARTITION BY continent, country ORDER BY year, value) AS prev

@@ -182,6 +182,10 @@ def rank_history(spark: SparkSession, folder: str) -> DataFrame:
     return G.rank_history(indicator_panel(spark, folder))
 
 
+def rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return G.rank_changes(indicator_panel(spark, folder))
+
+
 def decline_streak_length(spark: SparkSession, folder: str) -> DataFrame:
     return G.decline_streak_length(indicator_panel(spark, folder))
 
