@@ -24,7 +24,7 @@ def _plain(value):
 
 
 def _sort_key(row):
-    return repr(tuple(f"{v:.6g}" if isinstance(v, float) else v for v in row))
+    return repr(tuple(f"{v:.12g}" if isinstance(v, float) else v for v in row))
 
 
 def _close(a, b) -> bool:
