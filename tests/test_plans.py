@@ -44,3 +44,17 @@ def test_every_continent_ranking_trims_groups_before_the_shuffle(spark, folder):
     df = jobs.top_n_every_continent_year(spark, folder)
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString() or \
         "WindowGroupLimit" in plan(df)
+
+
+@pytest.mark.parametrize("name", ["bottom_n", "top_latest_growth", "top_n_with_usd_labels"])
+def test_rankings_are_top_k(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
+    df.collect()
+    assert "TakeOrderedAndProject" in plan(df)
+
+
+def test_range_analyses_read_only_their_years(spark, folder):
+    df = jobs.global_trend(spark, folder)
+    df.collect()
+    text = plan(df)
+    assert "y2000" in text and "y2020" in text and "y1999" not in text and "y2021" not in text
