@@ -193,12 +193,16 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 def encode_documents(docs: DataFrame, columns: list[str], vocabulary: Vocabulary) -> DataFrame:
-    """One row per document: the carried ``columns`` and token_ids (array of int).
+    """One row per document: the carried ``columns``, token_ids and intact.
 
-    A null or empty text gives an empty array.
+    ``intact`` says whether decoding gives the text back. A null or empty text has no tokens.
     """
-    use = with_encoder(vocabulary, lambda e, text: (np.frombuffer(e.encode(text), "<u4").tolist(),))
-    return per_text(docs, columns, use, "token_ids array<int>")
+
+    def use(encoder: Encoder, text: str) -> tuple:
+        ids = encoder.encode(text)
+        return np.frombuffer(ids, "<i4"), encoder.decode(ids) == text
+
+    return per_text(docs, columns, with_encoder(vocabulary, use), "token_ids array<int>, intact boolean")
 
 
 def digest_round_trip(docs: DataFrame, columns: list[str], vocabulary: Vocabulary) -> DataFrame:

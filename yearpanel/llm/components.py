@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull()
     )
-    now = stored(ends.distinct(), "links")
+    now = ends
     state = None
     while True:
         both = now.where("node != low")

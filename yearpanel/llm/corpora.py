@@ -42,13 +42,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def per_text(
-    docs: DataFrame, columns: list[str], measure: Callable[[str | None], tuple], schema: str
+    docs: DataFrame, columns: list[str], measure: Callable[..., tuple], schema: str,
+    using: tuple[str, ...] = ("text",),
 ) -> DataFrame:
     """Run ``measure`` on every text; its tuple fills ``schema`` after the carried ``columns``.
 
-    Rows stay where they are (no shuffle), and one text at a time is held as a Python object.
+    ``measure`` gets the values of the columns ``using``. Rows stay where they are (no shuffle),
+    and one text at a time is held as a Python object.
     """
-    chosen = docs.select(*columns, "text")
+    chosen = docs.select(*columns, *using)
     out = StructType([*chosen.schema[: len(columns)], *StructType.fromDDL(schema)])
     names, types = out.names, [to_arrow_type(field.dataType) for field in out]
 
@@ -56,7 +58,8 @@ def per_text(
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 part = batch.slice(start, 1024)
-                made = zip(*(measure(text.as_py()) for text in part.column(len(columns))), strict=True)
+                inputs = zip(*part.columns[len(columns) :], strict=True)
+                made = zip(*(measure(*(v.as_py() for v in row)) for row in inputs), strict=True)
                 arrays = [*part.columns[: len(columns)], *map(pa.array, made)]
                 arrays = [a.cast(t) for a, t in zip(arrays, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)

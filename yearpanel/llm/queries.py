@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.llm import bpe, mixing, quality_model, quality_rules, secret_scan, url_filter
+from yearpanel.llm import bpe, license_scan, mixing, near_dedup, neighbours, quality_model, quality_rules, secret_scan, suffix_dedup, url_filter
 from yearpanel.session import load_table
 
 #: Rules of the URL filter: verdict, host and path.
@@ -86,3 +86,24 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.score_quality(docs, ["doc_id"], model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near-duplicates for every document, at a similarity of 0.75."""
+    return near_dedup.near_duplicates(load_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all vectors."""
+    vectors = load_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in the documents, one row per document and license."""
+    return license_scan.find_licenses(load_table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    return suffix_dedup.remove_repeats(load_table(spark, folder, "documents"))

@@ -122,14 +122,17 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     return docs.select("doc_id", F.explode(found).alias("trigram"))
 
 
-def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """One row per document: doc_id, text and spans, an array of (start, kind_no, kind, end).
+def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, text, spans and the columns ``carry``.
+
+    ``spans`` is an array of (start, kind_no, kind, end).
 
     Spans are sorted by start, then by the order of ``rules``; those of different kinds may
     overlap. A null text counts as empty and has none. Rows with equal doc_id share the trigrams
     of all of them, which only adds searches. A null doc_id is searched with every pattern.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carry)
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = [i for i, ways in enumerate(queries) if all(ways)]
     needed = sorted({t for i in indexed for way in queries[i] for t in way})
@@ -161,7 +164,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
 
     spans = [spans_of(number, rule) for number, rule in enumerate(rules)]
     return docs.join(candidates, "doc_id", "left").select(
-        "doc_id", "text", F.array_sort(F.concat(*spans)).alias("spans")
+        "doc_id", "text", F.array_sort(F.concat(*spans)).alias("spans"), *carry
     )
 
 
