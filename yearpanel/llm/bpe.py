@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Callable
 
 import ahocorasick
@@ -25,7 +26,7 @@ PIECES = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Remembered pieces; beyond this many the memory starts afresh.
-MEMORY = 300_000
+MEMORY = 500_000
 
 
 def printable_bytes() -> dict[str, int]:
@@ -62,6 +63,30 @@ class Vocabulary:
             self.parts.setdefault(ids[left + right], (ids[left], ids[right], rank))
 
 
+class Edges(dict):
+    """For a token, the tokens that stood at one of its ends while it was built.
+
+    Each comes with the rank of the merge that used it up. ``side`` is 0 for the left end.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, side: int) -> None:
+        self.parts, self.side = vocabulary.parts, side
+
+    def __missing__(self, token: int) -> list[tuple[int, int]]:
+        edge, part, used = [], token, 1 << 59
+        while True:
+            edge.append((part, used))
+            if part not in self.parts:
+                break
+            used, part = self.parts[part][2], self.parts[part][self.side]
+        self[token] = edge
+        return edge
+
+
+class SpaceRun(Exception):
+    """White space follows a space, so that pieces don't start at every space."""
+
+
 class Encoder:
     """Encodes and decodes whole texts; made once per Python worker."""
 
@@ -73,22 +98,48 @@ class Encoder:
             if token:
                 self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
+        #: Each token's length, and the longest token that it starts with (-1: none).
+        self.sizes = [len(token) for token in vocabulary.tokens]
+        known = {token: i for i, token in enumerate(vocabulary.tokens) if token}
+        self.shorter = [
+            next((known[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in known), -1)
+            for t in vocabulary.tokens
+        ]
         self.split = regex.compile(PIECES).findall
         self.specials = (
             regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")").split
             if vocabulary.special
             else None
         )
+        #: For every path in the automaton, the longest token on it.
+        self.on_path: dict[str, int] = {}
+        for token, i in sorted(known.items()):
+            text = token.decode("latin-1")
+            for end in range(1, len(text)):
+                self.on_path.setdefault(text[:end], self.on_path.get(text[: end - 1], -1))
+            self.on_path[text] = i
+        self.left_edge, self.right_edge = Edges(vocabulary, 0), Edges(vocabulary, 1)
         encoder = self
 
-        class Memory(dict):
+        class Pieces(dict):
             def __missing__(self, piece: str) -> bytes:
-                found = np.array(encoder.encode_piece(piece.encode()), "<u4").tobytes()
+                found = encoder.encode_piece(piece.encode().decode("latin-1"))
                 if len(piece) < 64:
                     self[piece] = found
                 return found
 
-        self.memory = Memory()
+        class Chunks(dict):
+            """Ids of a space and what follows it up to the next space."""
+
+            def __missing__(self, chunk: str) -> bytes:
+                if not chunk or chunk[0].isspace():
+                    raise SpaceRun
+                found = encoder.encode_pieces(" " + chunk)
+                if len(chunk) < 16 and "\n" not in chunk:
+                    self[chunk] = found
+                return found
+
+        self.pieces, self.chunks = Pieces(), Chunks()
         texts = list(vocabulary.tokens)
         for text, i in vocabulary.special.items():
             texts[i] = text.encode()
@@ -106,60 +157,67 @@ class Encoder:
         known = self.pairs.get((left, right))
         if known is not None:
             return known
-        ranks, parts, never = self.vocabulary.ranks, self.vocabulary.parts, 1 << 60
-        rights, token, used = [], right, never
-        while True:
-            rights.append((token, used))
-            if token not in parts:
-                break
-            token, _, used = parts[token]
-        fine, token, used = True, left, never
-        while fine:
-            fine = not any(
-                (rank := ranks.get((token, other))) is not None and rank < used and rank <= gone
-                for other, gone in rights
-            )
-            if token not in parts:
-                break
-            _, token, used = parts[token]
-        if len(self.pairs) > 4 * MEMORY:
+        ranks, never = self.vocabulary.ranks, 1 << 60
+        fine = True
+        for token, used in self.right_edge[left]:
+            for other, gone in self.left_edge[right]:
+                rank = ranks.get((token, other), never)
+                if rank < used and rank <= gone:
+                    fine = False
+        if len(self.pairs) > 2 * MEMORY:
             self.pairs.clear()
         self.pairs[left, right] = fine
         return fine
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Token ids of one piece."""
-        tokens = self.vocabulary.tokens
-        open_at: list[list[int]] = [[] for _ in piece]  # by start, longest last
-        for end, token in self.automaton.iter(piece.decode("latin-1")):
-            open_at[end + 1 - len(tokens[token])].append(token)
-        given_up, out, at = set(), [], 0
-        while at < len(piece):
-            while open_at[at]:
-                token = open_at[at].pop()
-                if at + len(tokens[token]) not in given_up and (
-                    not out or self.compatible(out[-1], token)
-                ):
-                    out.append(token)
-                    at += len(tokens[token])
-                    break
+    def longest(self, text: str) -> int:
+        """The longest token that ``text`` starts with."""
+        return self.on_path[text[: self.automaton.longest_prefix(text)]]
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Token ids of one piece, given as one character per byte."""
+        lengths, shorter, longest = self.sizes, self.shorter, self.longest
+        given_up, out, at, end = set(), [], 0, len(piece)
+        token = longest(piece)
+        while at < end:
+            while token >= 0 and (
+                at + lengths[token] in given_up or (out and not self.compatible(out[-1], token))
+            ):
+                token = shorter[token]
+            if token >= 0:
+                out.append(token)
+                at += lengths[token]
+                if at < end:
+                    token = longest(piece[at:])
             else:
                 given_up.add(at)
-                at -= len(tokens[out.pop()])
-        return out
+                last = out.pop()
+                at, token = at - lengths[last], shorter[last]
+        return array("I", out).tobytes()
+
+    def encode_pieces(self, text: str) -> bytes:
+        """Ids of a text without special tokens, piece by piece."""
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def encode_plain(self, text: str) -> bytes:
+        """The same, by remembered chunks: a piece always starts at a space before a word."""
+        first, *rest = text.split(" ")
+        try:
+            return self.encode_pieces(first) + b"".join(map(self.chunks.__getitem__, rest))
+        except SpaceRun:
+            return self.encode_pieces(text)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if len(self.memory) > MEMORY:
-            self.memory.clear()
+        for memory in (self.pieces, self.chunks):
+            if len(memory) > MEMORY:
+                memory.clear()
         if self.specials is None:
-            return b"".join(map(self.memory.__getitem__, self.split(text)))
+            return self.encode_plain(text)
         out = []
         for i, part in enumerate(self.specials(text)):
-            if i % 2:
-                out.append(self.vocabulary.special[part].to_bytes(4, "little"))
-            else:
-                out.extend(map(self.memory.__getitem__, self.split(part)))
+            out.append(
+                self.vocabulary.special[part].to_bytes(4, "little") if i % 2 else self.encode_plain(part)
+            )
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -55,24 +55,31 @@ def repeated_words(words: list[bytes], width: int = 5) -> int:
     return covered
 
 
-def line_fails(line: str, n_words: int, rules: LineRules, boilerplate: re.Pattern) -> bool:
-    """Whether a line with ``n_words`` words (at least one) breaks a rule."""
-    if sum(map(line.count, SEPARATORS)) > rules.max_separators * n_words:
-        return True
-    if sum(map(line.count, SYMBOLS)) > rules.max_symbols * n_words:
-        return True
-    if line.count("!") > max(1, rules.max_exclamations * n_words):
-        return True
-    return SENTENCE_END.search(line) is None or boilerplate.search(line) is not None
-
-
-def judge(text: str | None, rules: LineRules, boilerplate: re.Pattern) -> tuple:
+def line_fails(line: str, n_words: int, rules: LineRules, marks: str) -> bool:
+    """Whether a line with ``n_words`` words (at least one) breaks a rule on its punctuation.
+
+    ``marks`` are the separators, symbols and exclamation marks that the whole text has.
+    """
+    counts = {mark: line.count(mark) for mark in marks}
+    return (
+        sum(counts.get(mark, 0) for mark in SEPARATORS) > rules.max_separators * n_words
+        or sum(counts.get(mark, 0) for mark in SYMBOLS) > rules.max_symbols * n_words
+        or counts.get("!", 0) > max(1, rules.max_exclamations * n_words)
+        or SENTENCE_END.search(line) is None
+    )
+
+
+def judge(text: str | None, rules: LineRules) -> tuple:
     """All columns of ``apply_line_rules`` for one text."""
     text = text or ""
     words = split_words(text)
     lines = text.split("\n")
     full = [(line, n) for line in lines if (n := len(line.encode().split()))]
-    failing = {line for line, n in set(full) if line_fails(line, n, rules, boilerplate)}
+    marks = "".join(mark for mark in {*SEPARATORS, *SYMBOLS, "!"} if mark in text)
+    failing = {line for line, n in full if line_fails(line, n, rules, marks)}
+    lowered = text.lower()
+    if phrases := [phrase for phrase in BOILERPLATE if phrase in lowered]:
+        failing |= {line for line, _ in full if any(p in line.lower() for p in phrases)}
     lost = sum(n for line, n in full if line in failing)
     repeated = repeated_words(words)
     base_failed = len(words) < rules.min_words or repeated > rules.max_repeated * len(words)
@@ -99,11 +106,10 @@ def apply_line_rules(
     it fails. Repeated rows get the same verdict each.
     """
     rules = rules or LineRules()
-    boilerplate = re.compile("|".join(map(re.escape, BOILERPLATE)), re.IGNORECASE)
     return per_text(
         docs,
         columns,
-        lambda text: judge(text, rules, boilerplate),
+        lambda text: judge(text, rules),
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "lost_words long, base_failed boolean, kept boolean, clean_text string",
     )

@@ -136,19 +136,16 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES,
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = [i for i, ways in enumerate(queries) if all(ways)]
     needed = sorted({t for i in indexed for way in queries[i] for t in way})
-    # One bit for each trigram: a document's postings meet in one number.
-    bit = F.lit(0).cast("long")
-    for i, trigram in enumerate(needed):
-        bit = F.when(F.col("trigram") == trigram, F.lit(1 << i)).otherwise(bit)
 
     def passes(number: int) -> Column:
-        masks = [F.lit(sum(1 << needed.index(t) for t in way)) for way in queries[number]]
-        return F.greatest(F.lit(False), *[F.col("seen").bitwiseAND(m) == m for m in masks])
+        ways = F.array(*[F.array(*map(F.lit, sorted(way))) for way in queries[number]])
+        return F.exists(ways, lambda way: F.size(F.array_except(way, "seen")) == 0)
 
+    # Intersecting posting lists: each document's trigrams, at most the few that patterns need.
     candidates = (
         trigram_postings(docs, needed)
-        .groupBy("doc_id").agg(F.bit_or(bit.cast("long")).alias("seen"))
-        .where(F.greatest(F.lit(False), *[passes(i) for i in indexed]))
+        .groupBy("doc_id").agg(F.collect_set("trigram").alias("seen"))
+        .where(F.greatest(F.lit(False), *map(passes, indexed)))
     )
     none = F.array().cast("array<struct<start:int,end:int>>")
 
