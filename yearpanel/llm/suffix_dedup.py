@@ -69,13 +69,16 @@ def context(place: int, size: int, length: int) -> tuple[int, int]:
     return max(0, place - length + GRAM), min(size, place + length)
 
 
-def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions in the order of their suffixes, by at least ``depth`` bytes.
+def suffix_array(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarray:
+    """Positions with ``room`` for ``length`` bytes, in the order of at least those bytes.
 
     Larsson-Sadakane: ranks by the first h bytes give ranks by 2h, and only suffixes whose rank is
-    shared are sorted again.
+    shared are sorted again. Suffixes without room leave once no longer one builds on their rank.
     """
     size, width = len(data), 8
+    depth = width
+    while depth < length:
+        depth *= 2
     padded = np.concatenate([data, np.zeros(width, np.uint8)]).astype(np.uint64)
     keys = np.zeros(size, np.uint64)
     for i in range(width):
@@ -85,20 +88,22 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     first = np.concatenate([[True], keys[1:] != keys[:-1]])
     rank = np.empty(size + 1, np.int64)
     rank[size] = -1
-    rank[order] = np.maximum.accumulate(np.where(first, np.arange(size), 0))
+    places = np.arange(size)
+    rank[order] = np.maximum.accumulate(np.where(first, places, 0))
     while width < depth:
-        tied = np.flatnonzero(~first | np.concatenate([~first[1:], [False]]))  # places in order
+        width *= 2
+        places = places[room[order[places]] >= length - depth + width]
+        head = first[places]
+        tied = places[~head | np.concatenate([~head[1:], [False]])] if len(places) else places
         if not len(tied):
             break
         members = order[tied]
-        following = rank[np.minimum(members + width, size)]
-        keys = rank[members] * (size + 1) + following + 1
+        keys = rank[members] * (size + 1) + rank[np.minimum(members + width // 2, size)] + 1
         again = np.argsort(keys, kind="stable")
         order[tied], keys = members[again], keys[again]
         first[tied] = np.concatenate([[True], keys[1:] != keys[:-1]])
         rank[order[tied]] = np.maximum.accumulate(np.where(first[tied], tied, 0))
-        width *= 2
-    return order
+    return order[room[order] >= length]
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -109,7 +114,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, least: int) -> np.ndarr
     steps, for twice ``least`` bytes; the rest follows by subtraction.
     """
     size = len(data)
-    before = np.full(size, -1)
+    before = np.full(size, -9)
     before[order[1:]] = order[:-1]
     breaks = np.ones(size, bool)
     breaks[1:] = before[1:] != before[:-1] + 1
@@ -136,13 +141,11 @@ def repeats_in_shard(contexts: list[bytes], owners: np.ndarray, length: int):
     """
     sizes = np.array([len(c) for c in contexts])
     data = np.frombuffer(b"".join(contexts), np.uint8)
-    order = suffix_array(data, length)
+    ends, which = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+    order = suffix_array(data, ends[which] - np.arange(len(data)), length)
     classes = np.cumsum(~common_prefixes(data, order, length))
-    begins = np.cumsum(sizes) - sizes
-    which = np.repeat(np.arange(len(sizes)), sizes)[order]
-    offset = order - begins[which]
-    whole = offset + length <= sizes[which]
-    which, offset, classes = which[whole], offset[whole], classes[whole]
+    which = which[order]
+    offset = order - (ends - sizes)[which]
     place = owners[which] + offset
     edges = np.flatnonzero(np.concatenate([[True], classes[1:] != classes[:-1]]))
     low, high = np.minimum.reduceat(place, edges), np.maximum.reduceat(place, edges)
