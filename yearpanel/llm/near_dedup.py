@@ -7,7 +7,7 @@ An estimate of their similarity, corrected for registers that agree by chance, d
 ones; the full sets decide the rest.
 
 Documents with the same set are one node, so copies never pair up. Within a band's group, nodes
-are compared with one of them, the hub, which merges most of the group; only nodes that are still
+are compared with one of them, the hub, that likely is the origin of the others; only nodes that are still
 in different components then meet each other.
 """
 
@@ -115,26 +115,42 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return joined.where(similar).select("a", "b").distinct()
 
 
-def _with_another_hub(placed: DataFrame) -> DataFrame:
-    """Pairs of nodes with a random member of their group, where the group spans components."""
-    apart = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min_by(F.struct("node", "component"), F.xxhash64("node", "band")).alias("other"),
-    ).where("low != high")
-    return placed.join(apart, "band").where("component != other.component and other.node != hub").select(
+def _with_another_hub(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes with the main one outside their hub's component."""
+    main = placed.groupBy("band").agg(F.max_by("component", F.col("node") == F.col("hub")).alias("settled"))
+    apart = placed.join(main, "band").where("component != settled")
+    other = apart.groupBy("band").agg(
+        F.max_by(F.struct("node", "component"), F.struct("weight", -F.col("node"))).alias("other")
+    )
+    return placed.join(other, "band").where("component != other.component and node != hub").select(
         F.col("node").alias("a"), F.col("other.node").alias("b")
     )
 
 
-def _with_each_other(placed: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a group but still no component, except those with the hub."""
-    members = placed.where("node != hub")
-    apart = members.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low != high")
-    left = members.join(apart, "band").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    right = left.select("band", F.col("a").alias("b"), F.col("of_a").alias("of_b"))
-    return left.join(right, "band").where("of_a < of_b").select("a", "b")
+def _with_each_other(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of a node outside its hub's component and any other, by bands of twice the length.
+
+    64 such bands miss a pair at a similarity of 0.75 once in a thousand. They keep apart documents
+    that only share a passage, which meet in short bands by the thousand.
+    """
+    main = placed.groupBy("band").agg(F.max_by("component", F.col("node") == F.col("hub")).alias("settled"))
+    loose = placed.join(main, "band").where("component != settled").select("node", "component").distinct()
+    keys = F.transform(
+        F.sequence(F.lit(0), F.lit(63)),
+        lambda band: F.xxhash64(band, F.transform(
+            F.sequence(F.lit(0), F.lit(2 * BAND - 1)),
+            # Four ways to cut all registers into bands: neighbours, then every 3rd, 5th and 7th.
+            lambda i: F.get("registers", ((band * 2 * BAND + i) * (F.floor(band / 16) * 2 + 1)) % REGISTERS),
+        )),
+    )
+    everyone = placed.select("node", "component").distinct().join(nodes, "node").select(
+        F.explode(keys).alias("band"), "node", "component"
+    )
+    left = everyone.join(loose.select("node"), "node").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
+    right = everyone.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
+    return left.join(right, "band").where("of_a != of_b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -158,8 +174,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         lambda band: F.xxhash64(band, F.slice("registers", band * BAND + 1, F.lit(BAND))),
     )
     bands = nodes.select("node", F.explode(band_keys).alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    groups = stored(bands.join(shared.select("band", "hub"), "band"), "groups")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    groups = stored(bands.join(shared, "band"), "bands")
+    # The member that meets most others, in all bands together, is the likeliest origin of copies.
+    weight = groups.groupBy("node").agg(F.sum("n").alias("weight"))
+    groups = groups.join(weight, "node")
+    hubs = groups.groupBy("band").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("hub"))
+    groups = stored(groups.join(hubs, "band").select("band", "node", "weight", "hub"), "groups")
     hashes = WordHashes()
     members = groups.select("node").distinct().join(nodes, "node")
     sets = stored(
@@ -174,9 +195,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     component = connected_components(stored(verified(with_hub.distinct(), sets, threshold), "verified"))
     for compare in (_with_another_hub, _with_each_other):
         placed = groups.join(component, "node", "left").select(
-            "band", "node", "hub", F.coalesce("component", "node").alias("component")
+            "band", "node", "weight", "hub", F.coalesce("component", "node").alias("component")
         )
-        more = stored(verified(compare(placed).distinct(), sets, threshold), "verified")
+        more = stored(verified(compare(placed, nodes).distinct(), sets, threshold), "verified")
         if not more.isEmpty():
             component = connected_components(component.union(more))
     by_mark = nodes.join(component, "node", "left").select(
