@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.functions import is_valid_value, parse_number, strip
-from yearpanel.operators.partitioning import spread
 
 # Our column names for the five id columns of a wide upload, keyed by the source header.
 SOURCE_ID_NAMES = {
@@ -93,7 +92,7 @@ def unpivot_years(
     _require_years(df)
     ycols = year_columns(df, years)
     ids = [*carry, *ID_COLUMNS]
-    df = spread(df.select(*ids, *[F.col(f"`{name}`") for name, _ in ycols]))
+    df = df.select(*ids, *[F.col(f"`{name}`") for name, _ in ycols])
     if not ycols:
         empty = df.select(*ids, F.lit(None).cast("int").alias("year"),
                           F.lit(None).cast("string").alias(cell))
@@ -141,7 +140,7 @@ def clean_wide_rows(
         wide = wide.where(F.col("indicator_code") == F.lit(indicator))
     ids = [*carry, *ID_COLUMNS]
     ycols = year_columns(wide, years)
-    labelled = spread(trim_labels(wide.select(*ids, *[F.col(f"`{n}`") for n, _ in ycols])))
+    labelled = trim_labels(wide.select(*ids, *[F.col(f"`{n}`") for n, _ in ycols]))
     if not ycols:
         return labelled.select(*ids, F.lit(None).cast("int").alias("year"),
                                F.lit(None).cast("double").alias("value")).where(F.lit(False))

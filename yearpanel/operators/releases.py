@@ -149,22 +149,26 @@ def late_file_arrivals(files: DataFrame) -> DataFrame:
     """Uploads that arrived after a newer release of the same source had arrived.
 
     ``overtaken`` counts uploads ``v`` of the same source with ``v`` published after
-    ``u`` and received before ``u``. Since an upload is received no earlier than it is
-    published, such a ``v`` is published inside ``u``'s delay window. Each upload is
-    spread over the days of its window and joined to uploads published on those days,
-    an equi-join on (source, day): the work grows with the uploads inside delay
-    windows, never with all pairs of a source.
+    ``u`` and received before ``u``. Then the periods between publication and receipt of the two
+    overlap, whichever comes first in either. Each upload is spread over the days of its period
+    and joined on (source, day), counting a pair on its first common day: the work grows with the
+    uploads inside delay windows, never with all pairs of a source. An upload received after its
+    publication can only be overtaking on its day of publication.
     """
+    published, received = F.to_date("published_at"), F.to_date("received_at")
+    start = F.least(published, received)
     u = files.select(
-        "file_id", "source_name", "published_at", "received_at",
-        F.explode(F.sequence(F.to_date("published_at"), F.to_date("received_at"))).alias("day"),
+        "file_id", "source_name", "published_at", "received_at", start.alias("start"),
+        F.explode(F.sequence(start, F.greatest(published, received))).alias("day"),
     )
     v = files.select(
-        "source_name", F.to_date("published_at").alias("day"),
+        "source_name", start.alias("v_start"), published.alias("v_end"),
         F.col("published_at").alias("v_pub"), F.col("received_at").alias("v_rec"),
-    )
+    ).withColumn("v_start", F.when(F.col("v_rec") < F.col("v_pub"), F.col("v_start")).otherwise(F.col("v_end")))
+    v = v.withColumn("day", F.explode(F.sequence("v_start", "v_end")))
     hits = u.join(v, ["source_name", "day"]).where(
-        (F.col("v_pub") > F.col("published_at")) & (F.col("v_rec") < F.col("received_at"))
+        (F.col("day") == F.greatest("start", "v_start"))
+        & (F.col("v_pub") > F.col("published_at")) & (F.col("v_rec") < F.col("received_at"))
     )
     counts = hits.groupBy("file_id", "source_name", "published_at", "received_at").agg(
         F.count(F.lit(1)).alias("overtaken")

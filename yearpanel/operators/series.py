@@ -26,7 +26,9 @@ def step_changes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     tuples = df.groupBy(*keys, "year", "value").agg(F.count(F.lit(1)).alias("_copies"))
     in_year = Window.partitionBy(*keys, "year").orderBy("value")
-    tuples = tuples.withColumn("_prev_in_year", F.lag("value").over(in_year))
+    tuples = tuples.withColumn("_prev_in_year", F.lag("value").over(in_year)).withColumn(
+        "_opens_year", F.row_number().over(in_year) == 1
+    )
     per_year = tuples.groupBy(*keys, "year").agg(F.max("value").alias("_year_max"))
     by_year = Window.partitionBy(*keys).orderBy("year")
     per_year = per_year.select(
@@ -42,14 +44,15 @@ def step_changes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys,
         "year",
         "value",
-        F.when(first, F.coalesce("_prev_in_year", "_prev_year_max"))
+        F.when(first & F.col("_opens_year"), F.col("_prev_year_max"))
+        .when(first, F.col("_prev_in_year"))
         .otherwise(F.col("value"))
         .alias("prev_value"),
-        F.when(first & F.col("_prev_in_year").isNull(), F.col("_prev_year"))
+        F.when(first & F.col("_opens_year"), F.col("_prev_year"))
         .otherwise(F.col("year"))
         .alias("prev_year"),
     )
-    return out.where(F.col("prev_value").isNotNull())
+    return out.where(F.col("prev_year").isNotNull())
 
 
 def decline_streaks(df: DataFrame, keys: Sequence[str], group: str | None = None) -> DataFrame:

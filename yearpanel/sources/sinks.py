@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 FORMATS = ("parquet", "csv", "json")
+#: Keeps nulls, empty text, line breaks, quotes and outer spaces apart in CSV files.
+CSV_OPTIONS = {
+    "header": True, "nullValue": "\\N", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_table(
@@ -31,11 +36,11 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     writer.save(path)
     reader = df.sparkSession.read.format(fmt).schema(df.schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS, multiLine=True)
     return reader.load(path).select(*[f"`{c}`" for c in df.columns])
 
 
