@@ -50,3 +50,11 @@ def test_csv_output_keeps_line_breaks_and_empty_text(spark, scratch):
     rows = [("a\nb", 1), ("", 2), (None, 3), (' "q", ', 4)]
     stored = write_table(spark.createDataFrame(rows, "name string, n int"), f"{scratch}/out", "csv")
     assert sorted(map(tuple, stored.collect()), key=lambda r: r[1]) == rows
+
+
+def test_steps_follow_the_order_of_year_and_value(spark):
+    rows = [("a", 2000 + i % 3, v) for i, v in enumerate([5.0, 5.0, 1.0, 5.001, -2.0, 1e9, 5.0, float("inf"), 0.0, 4.9])]
+    steps = step_changes(spark.createDataFrame(rows, "country string, year int, value double"), ["country"]).collect()
+    series = sorted((year, value) for _, year, value in rows)
+    expected = sorted((*now, *before) for before, now in zip(series, series[1:], strict=False))
+    assert sorted((r.year, r.value, r.prev_year, r.prev_value) for r in steps) == expected

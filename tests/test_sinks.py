@@ -10,7 +10,7 @@ from yearpanel.operators.cleaning import clean_wide_rows
 from yearpanel.operators.params import ReportParams
 from yearpanel.plans.report_run import REPORT_KEYS, result_counts, run_report
 from yearpanel.session import load_table
-from yearpanel.sources.sinks import write_results, write_table
+from yearpanel.sources.sinks import write_grouped, write_results, write_table
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,14 @@ def test_panel_partitioned_by_year_prunes_to_the_years_read(spark, panel, scratc
     assert one_year.count() == panel.where("year = 2015").count()
 
 
+def test_grouped_results_keep_empty_names(spark, scratch):
+    sizes = spark.createDataFrame([("", 1), ("a/b", 2), ("a/b", 3)], "code string, size int")
+    names = spark.createDataFrame([("", "x")], "code string, name string")
+    stored = write_grouped({"sizes": sizes, "names": names}, f"{scratch}/out", "code")
+    rows = {(r.code, r.analysis, r.size, r.name) for r in stored.collect()}
+    assert rows == {("", "sizes", 1, None), ("a/b", "sizes", 2, None), ("a/b", "sizes", 3, None), ("", "names", None, "x")}
+
+
 def test_parameters_are_checked():
     with pytest.raises(ValueError):
         ReportParams(decline_years=-1)

@@ -10,19 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearpanel.functions import round2
+from yearpanel.operators.cleaning import clean_wide_rows
 
 PANEL_KEY = ("country_code", "indicator_code", "year")
 # Newest release first: later publication, then larger upload id, then later record.
 _RELEASE_ORDER = ("published_at", "file_id", "row_no")
 
 
-def released_rows(panel: DataFrame, files: DataFrame) -> DataFrame:
+def released_rows(wide: DataFrame, files: DataFrame) -> DataFrame:
     """Panel rows with a code whose upload is in the manifest, with its publication time.
 
-    The manifest has one row per upload; adaptive execution broadcasts it when small.
+    The wide records meet the manifest before their years are unpivoted, while there is one
+    row for each. Adaptive execution broadcasts the manifest when it is small.
     """
     manifest = files.select("file_id", "published_at")
-    return panel.where(F.col("country_code").isNotNull()).join(manifest, "file_id")
+    released = wide.where(F.col("country_code").isNotNull()).join(manifest, "file_id")
+    return clean_wide_rows(released, carry=("file_id", "row_no", "published_at"))
 
 
 def _newest(columns: tuple[str, ...]) -> Column:
@@ -52,14 +55,14 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_release_panel(panel: DataFrame, files: DataFrame) -> DataFrame:
+def latest_release_panel(wide: DataFrame, files: DataFrame) -> DataFrame:
     """One row per (code, indicator, year): the value of the latest published release."""
-    return merge_latest(released_rows(panel, files)).drop("row_no")
+    return merge_latest(released_rows(wide, files)).drop("row_no")
 
 
-def revision_changes(panel: DataFrame, files: DataFrame) -> DataFrame:
+def revision_changes(wide: DataFrame, files: DataFrame) -> DataFrame:
     """Per key reported by two or more uploads: first and latest value and the change."""
-    rows = released_rows(panel, files)
+    rows = released_rows(wide, files)
     per_key = rows.groupBy(*PANEL_KEY).agg(
         F.countDistinct("file_id").alias("releases"),
         F.min(F.struct(*_RELEASE_ORDER, "value")).getField("value").alias("first_value"),

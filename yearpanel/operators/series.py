@@ -1,19 +1,29 @@
 """Per-entity series steps that stay balanced when one entity or one row dominates.
 
 Both helpers first collapse exact copies with a grouped count (a map-side partial
-aggregate), so a record landed many times costs one row, and then run their window
-over small groups: (entity, year) for steps inside a year and (entity) over at most
-one row per year.
+aggregate), so a record landed many times costs one row, and then run their windows
+over small groups: values of about one size inside a year, and per entity one row for
+each year or for each such range of values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_range(value: str | Column) -> Column:
+    """Number of the range, about 0.1% wide, that a value lies in; larger values, larger number.
+
+    Sorting by range and then by value is sorting by value, so a group too large to sort
+    in one task can be sorted range by range.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * F.lit(1000.0))
+
+
 def step_changes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row's predecessor in its series ordered by (year, value).
 
@@ -25,32 +35,30 @@ def step_changes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     tuples = df.groupBy(*keys, "year", "value").agg(F.count(F.lit(1)).alias("_copies"))
-    in_year = Window.partitionBy(*keys, "year").orderBy("value")
-    tuples = tuples.withColumn("_prev_in_year", F.lag("value").over(in_year)).withColumn(
-        "_opens_year", F.row_number().over(in_year) == 1
+    tuples = tuples.withColumn("_near", value_range("value"))
+    together = Window.partitionBy(*keys, "year", "_near")
+    rows = tuples.select(
+        "*",
+        (F.row_number().over(together.orderBy("value")) == 1).alias("_opens"),
+        F.lag("value").over(together.orderBy("value")).alias("_before"),
+        F.max("value").over(together).alias("_top"),
     )
-    per_year = tuples.groupBy(*keys, "year").agg(F.max("value").alias("_year_max"))
-    by_year = Window.partitionBy(*keys).orderBy("year")
-    per_year = per_year.select(
-        *keys,
-        "year",
-        F.lag("_year_max").over(by_year).alias("_prev_year_max"),
-        F.lag("year").over(by_year).alias("_prev_year"),
+    # The rows that open a range form one series per entity; all others stay with their range.
+    others = F.when(~F.col("_opens"), F.struct("year", "_near"))
+    openers = Window.partitionBy(*keys, others).orderBy("year", "_near")
+    first, opens = F.col("_copy") == 1, F.col("_opens")
+    linked = rows.select(
+        "*", F.lag("_top").over(openers).alias("_top_before"), F.lag("year").over(openers).alias("_year_before")
     )
-    joined = tuples.join(per_year, [*keys, "year"])
-    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    first = F.col("_copy") == 1
-    out = copies.select(
+    out = linked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
         *keys,
         "year",
         "value",
-        F.when(first & F.col("_opens_year"), F.col("_prev_year_max"))
-        .when(first, F.col("_prev_in_year"))
+        F.when(first & opens, F.col("_top_before"))
+        .when(first, F.col("_before"))
         .otherwise(F.col("value"))
         .alias("prev_value"),
-        F.when(first & F.col("_opens_year"), F.col("_prev_year"))
-        .otherwise(F.col("year"))
-        .alias("prev_year"),
+        F.when(first & opens, F.col("_year_before")).otherwise(F.col("year")).alias("prev_year"),
     )
     return out.where(F.col("prev_year").isNotNull())
 

@@ -283,17 +283,17 @@ def source_files(spark: SparkSession, folder: str) -> DataFrame:
 def latest_release_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every released panel row into a stored panel table and read it back."""
     out = run_dir(spark, "latest_release")
-    rows = REL.released_rows(clean_wide_rows(spark, folder), source_files(spark, folder))
+    rows = REL.released_rows(wide_rows(spark, folder), source_files(spark, folder))
     upsert_latest(spark, f"{out}/panel", rows, f"{out}/stage")
     return panel_view(read_panel_table(spark, f"{out}/panel"))
 
 
 def revision_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return REL.revision_changes(clean_wide_rows(spark, folder), source_files(spark, folder))
+    return REL.revision_changes(wide_rows(spark, folder), source_files(spark, folder))
 
 
 def global_aggregate_check(spark: SparkSession, folder: str) -> DataFrame:
-    latest = REL.latest_release_panel(clean_wide_rows(spark, folder), source_files(spark, folder))
+    latest = REL.latest_release_panel(wide_rows(spark, folder), source_files(spark, folder))
     return REL.global_aggregate_check(latest)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from yearpanel.operators import analyses as A
 from yearpanel.operators.params import ReportParams
-from yearpanel.session import shared_dir
 from yearpanel.operators.report import latest_growth, scale_contribution, scale_trend_to_peak
+from yearpanel.session import run_dir
+from yearpanel.sources.sinks import write_table
 
 # Result keys of a report run, in report order.
 REPORT_KEYS = (
@@ -21,6 +22,12 @@ REPORT_KEYS = (
 DEFAULT_INDICATOR = "EOP.CUR.USD"
 
 
+def stored_panel(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns that analyses read, written once as a table partitioned by year."""
+    needed = panel.select(*by, "country", "continent", "value", "year")
+    return write_table(needed, f"{run_dir(panel.sparkSession, 'report_panel')}/panel", partition_by=["year"])
+
+
 def run_report(
     panel: DataFrame,
     params: ReportParams | None = None,
@@ -31,16 +38,16 @@ def run_report(
 
     ``materialize`` decides how the panel is shared between the eight plans: ``None``
     leaves them independent, ``"persist"`` caches the panel (the caller unpersists) and
-    ``"checkpoint"`` writes it to the session's checkpoint folder, which also cuts the
-    lineage so a lost executor does not recompute the cleaning. ``by`` runs the report
+    ``"table"`` writes the columns they need to the session's shared folder, partitioned by
+    year. Each analysis then reads only its years, and a lost executor does not recompute
+    the cleaning. ``by`` runs the report
     separately for every value of those columns (for example ``indicator_code``).
     """
     p = params or ReportParams()
     if materialize == "persist":
         panel = panel.persist()
-    elif materialize == "checkpoint":
-        shared_dir(panel.sparkSession)
-        panel = panel.checkpoint(eager=True)
+    elif materialize == "table":
+        panel = stored_panel(panel, by)
     elif materialize is not None:
         raise ValueError(f"unknown materialize mode: {materialize!r}")
     s, e = p.start_year, p.end_year

@@ -1,7 +1,9 @@
 """Report runs that read landed tables, write their results and return row counts.
 
-Every run writes under a fresh folder in the shared checkpoint folder. Counts are
-taken from the written tables read back, so the analyses are computed once.
+Every run writes to a fresh folder in the shared checkpoint folder, or to the new folder
+``out`` that the caller names; nothing there is replaced. ``params`` overrides the default
+continent, years and lengths. Counts are taken from the written tables read back, so the
+analyses are computed once.
 """
 
 from __future__ import annotations
@@ -19,39 +21,41 @@ from yearpanel.plans.report_run import (
     console_sections,
     result_counts,
     run_report,
+    stored_panel,
 )
 from yearpanel.plans.ingest import ingest_csv_lines, ingest_json_docs
-from yearpanel.session import load_table, run_dir, shared_dir
-from yearpanel.sources.sinks import write_results, write_table
+from yearpanel.session import load_table, run_dir
+from yearpanel.sources.sinks import write_grouped, write_results, write_table
 
 DEFAULTS = ReportParams()
 
 
 def report_and_write(panel: DataFrame, out: str, params: ReportParams = DEFAULTS,
                      fmt: str = "parquet", console: bool = False) -> DataFrame:
-    """Run the report on a panel (checkpointed once), write every result, count rows."""
-    results = run_report(panel, params, materialize="checkpoint")
+    """Run the report on a panel (stored once), write every result, count rows."""
+    results = run_report(panel, params, materialize="table")
     if console:
         results = console_sections(results)
-    return result_counts(write_results(results, out, fmt))
+    return result_counts(write_results(results, out, fmt, mode="errorifexists"))
 
 
 def _default_panel(panel: DataFrame) -> DataFrame:
     return panel.where(F.col("indicator_code") == F.lit(DEFAULT_INDICATOR))
 
 
-def run_report_job(spark: SparkSession, folder: str) -> DataFrame:
+def run_report_job(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """The library call: clean the wide table once and count each of the eight results."""
     wide = load_table(spark, folder, "wide_rows")
     panel = C.clean_wide_rows(wide, indicator=DEFAULT_INDICATOR)
-    return result_counts(run_report(panel, DEFAULTS, materialize="checkpoint"))
+    return result_counts(run_report(panel, params, materialize="table"))
 
 
-def report_from_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+def report_from_wide_table(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS,
+                           out: str | None = None) -> DataFrame:
     """Clean the wide table once, hand the eight results to the writer, count them."""
     wide = load_table(spark, folder, "wide_rows")
     panel = C.clean_wide_rows(wide, indicator=DEFAULT_INDICATOR)
-    return report_and_write(panel, run_dir(spark, "report_wide"))
+    return report_and_write(panel, out or run_dir(spark, "report_wide"), params)
 
 
 def write_results_job(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
@@ -61,62 +65,62 @@ def write_results_job(spark: SparkSession, folder: str, fmt: str = "parquet") ->
     return report_and_write(panel, run_dir(spark, "results"), fmt=fmt)
 
 
-def report_from_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+def report_from_csv_files(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS,
+                          out: str | None = None) -> DataFrame:
     """The shipped default run: CSV uploads to panel, eight analyses, one folder of results."""
-    out = run_dir(spark, "report_csv")
+    out = out or run_dir(spark, "report_csv")
     panel = ingest_csv_lines(load_table(spark, folder, "csv_lines"), f"{out}/ingest")
     panel = _default_panel(panel).withColumnRenamed("line_no", "row_no")
-    return report_and_write(panel, f"{out}/results")
+    return report_and_write(panel, f"{out}/results", params)
 
 
-def report_from_json_files(spark: SparkSession, folder: str) -> DataFrame:
+def report_from_json_files(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS,
+                           out: str | None = None) -> DataFrame:
     """The console route: JSON uploads to panel, eight analyses plus report additions."""
-    out = run_dir(spark, "report_json")
+    out = out or run_dir(spark, "report_json")
     panel = ingest_json_docs(load_table(spark, folder, "json_docs"), f"{out}/ingest")
     panel = _default_panel(panel).withColumnRenamed("record_no", "row_no")
-    return report_and_write(panel, f"{out}/sections", console=True)
+    return report_and_write(panel, f"{out}/sections", params, console=True)
 
 
 def latest_panel(spark: SparkSession, folder: str) -> DataFrame:
     wide = load_table(spark, folder, "wide_rows")
     files = load_table(spark, folder, "source_files")
-    return REL.latest_release_panel(C.clean_wide_rows(wide), files)
+    return REL.latest_release_panel(wide, files)
 
 
-def report_on_latest_release(spark: SparkSession, folder: str) -> DataFrame:
+def report_on_latest_release(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS,
+                             out: str | None = None) -> DataFrame:
     """The default report on the merged latest-release panel."""
     panel = _default_panel(latest_panel(spark, folder)).select(
         "country", "country_code", "continent", "year", "value"
     )
-    return report_and_write(panel, run_dir(spark, "report_latest"))
+    return report_and_write(panel, out or run_dir(spark, "report_latest"), params)
 
 
-def report_per_indicator(spark: SparkSession, folder: str) -> DataFrame:
+def report_per_indicator(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS,
+                         out: str | None = None) -> DataFrame:
     """The default report for every indicator, as one grouped plan.
 
-    Each analysis runs with ``indicator_code`` as an extra grouping key and is written
-    partitioned by it, so every indicator's results sit in their own folders. Counts
-    cover every (indicator, analysis) pair, 0 for an empty result.
+    Each analysis runs with ``indicator_code`` as an extra grouping key, and every indicator
+    has one folder with its results. Counts cover every (indicator, analysis) pair, 0 for an
+    empty result.
     """
-    out = run_dir(spark, "report_indicator")
-    shared_dir(spark)
     panel = C.clean_wide_rows(load_table(spark, folder, "wide_rows")).where(
         F.col("indicator_code").isNotNull()
-    ).checkpoint(eager=True)
-    results = run_report(panel, DEFAULTS, by=["indicator_code"])
-    written = {
-        key: write_table(df, f"{out}/{key}", partition_by=["indicator_code"])
-        for key, df in results.items()
-    }
-    counts = None
-    for key, df in written.items():
-        part = df.groupBy("indicator_code").count().select(
-            "indicator_code", F.lit(key).alias("analysis"), F.col("count").alias("rows"))
-        counts = part if counts is None else counts.unionByName(part)
-    grid = panel.select("indicator_code").distinct().select(
-        "indicator_code", F.explode(F.array(*[F.lit(k) for k in REPORT_KEYS])).alias("analysis"))
-    return grid.join(counts, ["indicator_code", "analysis"], "left").select(
-        "indicator_code", "analysis", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+    )
+    panel = stored_panel(panel, ["indicator_code"])
+    results = run_report(panel, params, by=["indicator_code"])
+    stored = write_grouped(results, f"{out or run_dir(spark, 'report_indicator')}/results", "indicator_code")
+    return grouped_counts(stored, panel.select("indicator_code").distinct(), "indicator_code")
+
+
+def grouped_counts(stored: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Rows per group and analysis of results written together, 0 for an empty result."""
+    grid = groups.select(group, F.explode(F.array(*[F.lit(k) for k in REPORT_KEYS])).alias("analysis"))
+    counts = stored.groupBy(group, "analysis").count()
+    return grid.join(counts, [group, "analysis"], "left").select(
+        group, "analysis", F.coalesce(F.col("count"), F.lit(0)).alias("rows"))
 
 
 def request_results(panel: DataFrame, resolved: DataFrame) -> dict[str, DataFrame]:
@@ -142,30 +146,19 @@ def request_results(panel: DataFrame, resolved: DataFrame) -> dict[str, DataFram
     }
 
 
-def serve_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+def serve_report_requests(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the eight-analysis report for every distinct valid request.
 
-    Invalid requests go to a quarantine table. Results are written per analysis,
-    partitioned by ``request_id`` (one folder per request). Counts: one row per valid
-    request and analysis key, 0 for an empty result.
+    Invalid requests go to a quarantine table. Every request has one folder with its results.
+    Counts: one row per valid request and analysis key, 0 for an empty result.
     """
-    out = run_dir(spark, "requests")
+    out = out or run_dir(spark, "requests")
     resolved = REQ.resolve_request_params(load_table(spark, folder, "report_requests"))
-    resolved = write_table(resolved, f"{out}/resolved")
-    write_table(REQ.request_quarantine(resolved), f"{out}/quarantine")
-    wide = load_table(spark, folder, "wide_rows")
-    shared_dir(spark)
-    panel = C.clean_wide_rows(wide, indicator=DEFAULT_INDICATOR).checkpoint(eager=True)
-    counts = None
-    for key, df in request_results(panel, resolved).items():
-        stored = write_table(df, f"{out}/{key}", partition_by=["request_id"])
-        part = stored.groupBy("request_id").count().select(
-            "request_id", F.lit(key).alias("analysis"), F.col("count").alias("rows"))
-        counts = part if counts is None else counts.unionByName(part)
-    grid = REQ.valid_requests(resolved).select(
-        "request_id", F.explode(F.array(*[F.lit(k) for k in REPORT_KEYS])).alias("analysis"))
-    return grid.join(counts, ["request_id", "analysis"], "left").select(
-        "request_id", "analysis", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+    resolved = write_table(resolved, f"{out}/resolved", mode="errorifexists")
+    write_table(REQ.request_quarantine(resolved), f"{out}/quarantine", mode="errorifexists")
+    panel = stored_panel(C.clean_wide_rows(load_table(spark, folder, "wide_rows"), indicator=DEFAULT_INDICATOR))
+    stored = write_grouped(request_results(panel, resolved), f"{out}/results", "request_id")
+    return grouped_counts(stored, REQ.valid_requests(resolved).select("request_id"), "request_id")
 
 
 def write_panel_by_year(spark: SparkSession, folder: str) -> DataFrame:

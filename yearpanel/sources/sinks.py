@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FORMATS = ("parquet", "csv", "json")
 #: Keeps nulls, empty text, line breaks, quotes and outer spaces apart in CSV files.
@@ -45,12 +46,26 @@ def write_table(
 
 
 def write_results(
-    results: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet"
+    results: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet", mode: str = "overwrite"
 ) -> dict[str, DataFrame]:
-    """Write every result as ``<out_dir>/<key>`` in ``fmt``, replacing older output.
+    """Write every result as ``<out_dir>/<key>`` in ``fmt``, by default replacing older output.
 
     Empty results are written too (with their schema), so no stale table survives.
     Returns the tables read back, by key.
     """
     base = out_dir.rstrip("/")
-    return {key: write_table(df, f"{base}/{key}", fmt) for key, df in results.items()}
+    return {key: write_table(df, f"{base}/{key}", fmt, mode=mode) for key, df in results.items()}
+
+
+def write_grouped(results: Mapping[str, DataFrame], path: str, group: str) -> DataFrame:
+    """Write the results of all groups in one pass: ``<path>/folder=<group>/analysis=<key>``.
+
+    Every group has one folder with its results. The value of ``group`` is also a column of the
+    files, because a folder's name can't tell an empty text from null. Returns the stored table;
+    columns that an analysis lacks are null in it.
+    """
+    rows = None
+    for key, df in results.items():
+        part = df.withColumns({"folder": F.concat(F.lit("="), F.col(group).cast("string")), "analysis": F.lit(key)})
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return write_table(rows, path, partition_by=["folder", "analysis"], mode="errorifexists")
