@@ -8,8 +8,8 @@ shingles that the window holds. A window that holds three quarters of a template
 least 0.34 similar to it, so all 24 bands miss it in one of 20,000 cases. All steps are Spark
 expressions.
 
-Texts that can't hold enough of any template are set aside first: for each template there are words
-of which every sufficient match has at least one.
+Texts and windows that can't hold enough of any template are set aside first: for each template
+there are words of which every sufficient match has at least one.
 """
 
 from __future__ import annotations
@@ -102,22 +102,25 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     known = spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select(
         "t.template", "t.license", "t.reach", F.array_distinct(shingles_of(F.col("t.words"))).alias("known")
     )
-    reaches = sorted({1 << (len(plain_words(text)) - 1).bit_length() for _, text in templates})
-    words = {word for _, text in templates for word in telling_words(text, share)}
+    telling: dict[int, set[str]] = {}
+    for _, text in templates:
+        telling.setdefault(1 << (len(plain_words(text)) - 1).bit_length(), set()).update(telling_words(text, share))
+    words = set().union(*telling.values())
+    scales = [F.struct(F.lit(reach).alias("reach"), F.array(*map(F.lit, sorted(some))).alias("telling"))
+              for reach, some in sorted(telling.items())]
     hopeful = docs.select("doc_id", F.lower("text").alias("text")).where(
         F.col("doc_id").isNotNull() & F.exists(F.array(*map(F.lit, sorted(words))), lambda w: F.contains("text", w))
     )
     windows = hopeful.select(
         "doc_id", F.xxhash64("text").alias("row"), words_of(F.col("text")).alias("words")
     ).select(
-        "doc_id", "row", F.explode(F.array(*map(F.lit, reaches))).alias("reach"), "words"
-    ).select(
-        "doc_id", "row", "reach", "words",
-        F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.col("reach"))).alias("first_word"),
-    ).select(
-        "doc_id", "row", "reach", "first_word",
-        F.array_distinct(shingles_of(F.slice("words", F.col("first_word") + 1, 2 * F.col("reach")))).alias("held"),
-    )
+        "doc_id", "row", F.explode(F.array(*scales)).alias("scale"), "words"
+    ).where(F.arrays_overlap("words", "scale.telling")).select(
+        "doc_id", "row", "scale.reach", "scale.telling", "words",
+        F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.col("scale.reach"))).alias("first_word"),
+    ).withColumn("words", F.slice("words", F.col("first_word") + 1, 2 * F.col("reach"))).where(
+        F.arrays_overlap("words", "telling")
+    ).select("doc_id", "row", "reach", "first_word", F.array_distinct(shingles_of(F.col("words"))).alias("held"))
     place = ["doc_id", "row", "reach", "first_word"]
     retrieved = (
         windows.select(*place, F.explode(bands_of(F.col("held"))).alias("b")).select(*place, "b.band", "b.least")
