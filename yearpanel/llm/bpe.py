@@ -100,6 +100,7 @@ class Encoder:
         self.automaton.make_automaton()
         #: Each token's length, and the longest token that it starts with (-1: none).
         self.sizes = [len(token) for token in vocabulary.tokens]
+        self.widest = max(self.sizes)
         known = {token: i for i, token in enumerate(vocabulary.tokens) if token}
         self.shorter = [
             next((known[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in known), -1)
@@ -187,7 +188,7 @@ class Encoder:
                 out.append(token)
                 at += lengths[token]
                 if at < end:
-                    token = longest(piece[at:])
+                    token = longest(piece[at : at + self.widest])
             else:
                 given_up.add(at)
                 last = out.pop()

@@ -6,7 +6,8 @@ keep the order of the hashes. Documents that agree in all registers of a band be
 An estimate of their similarity, corrected for registers that agree by chance, drops the unlikely
 ones; the full sets decide the rest.
 
-Documents with the same set are one node, so copies never pair up. Within a band's group, nodes
+Documents with the same set are one node, so copies never pair up. A node with more shingles of its
+own than the threshold allows can't be linked and leaves the search. Within a band's group, the other nodes
 are compared with one of them, the hub, that likely is the origin of the others; only nodes that are still
 in different components then meet each other.
 """
@@ -115,7 +116,24 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return joined.where(similar).select("a", "b").distinct()
 
 
-def _with_another_hub(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+def linkable(sets: DataFrame, threshold: float) -> DataFrame:
+    """Those ``sets`` that can be similar to another one, with n_common, the shingles found elsewhere.
+
+    Shingles that only one set holds count in a union but in no intersection, so they bound every
+    similarity of that set. Copies of one passage in otherwise different texts end here.
+    """
+    own = (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+        .groupBy("node").agg(F.count("*").alias("n_own"))
+    )
+    n_common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    return sets.join(own, "node", "left").withColumn("n_common", n_common).drop("n_own").where(
+        F.col("n_common") >= threshold * F.col("n_shingles")
+    )
+
+
+def _with_another_hub(placed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of nodes with the main one outside their hub's component."""
     main = placed.groupBy("band").agg(F.max_by("component", F.col("node") == F.col("hub")).alias("settled"))
     apart = placed.join(main, "band").where("component != settled")
@@ -127,11 +145,12 @@ def _with_another_hub(placed: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _with_each_other(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+def _with_each_other(placed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a node outside its hub's component and any other, by bands of twice the length.
 
     64 such bands miss a pair at a similarity of 0.75 once in a thousand. They keep apart documents
-    that only share a passage, which meet in short bands by the thousand.
+    that only share a passage, which meet in short bands by the thousand. Pairs whose common shingles
+    are too few for their sizes are left out at once.
     """
     main = placed.groupBy("band").agg(F.max_by("component", F.col("node") == F.col("hub")).alias("settled"))
     loose = placed.join(main, "band").where("component != settled").select("node", "component").distinct()
@@ -144,11 +163,16 @@ def _with_each_other(placed: DataFrame, nodes: DataFrame) -> DataFrame:
         )),
     )
     everyone = placed.select("node", "component").distinct().join(nodes, "node").select(
-        F.explode(keys).alias("band"), "node", "component"
+        F.explode(keys).alias("band"), "node", "component", "n_shingles", "n_common"
     )
-    left = everyone.join(loose.select("node"), "node").select("band", F.col("node").alias("a"), F.col("component").alias("of_a"))
-    right = everyone.select("band", F.col("node").alias("b"), F.col("component").alias("of_b"))
-    return left.join(right, "band").where("of_a != of_b").select(
+    side = lambda rows, name: rows.select("band", *[
+        F.col(column).alias(new) for column, new in
+        (("node", name), ("component", f"of_{name}"), ("n_shingles", f"size_{name}"), ("n_common", f"common_{name}"))
+    ])
+    left, right = side(everyone.join(loose.select("node"), "node"), "a"), side(everyone, "b")
+    # An intersection of i makes a similarity of i / (both sizes - i).
+    enough = F.least("common_a", "common_b") * (1 + threshold) >= threshold * (F.col("size_a") + F.col("size_b"))
+    return left.join(right, "band").where("of_a != of_b").where(enough).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
 
@@ -174,15 +198,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         lambda band: F.xxhash64(band, F.slice("registers", band * BAND + 1, F.lit(BAND))),
     )
     bands = nodes.select("node", F.explode(band_keys).alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    groups = stored(bands.join(shared, "band"), "bands")
-    # The member that meets most others, in all bands together, is the likeliest origin of copies.
-    weight = groups.groupBy("node").agg(F.sum("n").alias("weight"))
-    groups = groups.join(weight, "node")
-    hubs = groups.groupBy("band").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("hub"))
-    groups = stored(groups.join(hubs, "band").select("band", "node", "weight", "hub"), "groups")
+
+    def in_company(bands: DataFrame) -> DataFrame:
+        """Rows of bands that several nodes share, with their number."""
+        shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        return bands.join(shared, "band").select("band", "node", "n")
+
+    met = stored(in_company(bands), "bands")
     hashes = WordHashes()
-    members = groups.select("node").distinct().join(nodes, "node")
+    members = met.select("node").distinct().join(nodes, "node")
     sets = stored(
         per_text(
             members.join(docs, F.col("node") == F.col("doc_id")),
@@ -190,6 +214,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
             lambda text: (shingles(text, hashes).view(np.int64),), "shingles array<long>",
         ).where(F.size("shingles") == F.col("n_shingles")).drop("mark"), "sets",
     )
+    sets = stored(linkable(sets, threshold), "linkable")
+    nodes_left = sets.drop("shingles")
+    groups = stored(in_company(met.drop("n").join(sets.select("node"), "node")), "met")
+    # The member that meets most others, in all bands together, is the likeliest origin of copies.
+    weight = groups.groupBy("node").agg(F.sum("n").alias("weight"))
+    groups = groups.join(weight, "node")
+    hubs = groups.groupBy("band").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("hub"))
+    groups = stored(groups.join(hubs, "band").select("band", "node", "weight", "hub"), "groups")
 
     with_hub = groups.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     component = connected_components(stored(verified(with_hub.distinct(), sets, threshold), "verified"))
@@ -197,7 +229,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         placed = groups.join(component, "node", "left").select(
             "band", "node", "weight", "hub", F.coalesce("component", "node").alias("component")
         )
-        more = stored(verified(compare(placed, nodes).distinct(), sets, threshold), "verified")
+        more = stored(verified(compare(placed, nodes_left, threshold).distinct(), sets, threshold), "verified")
         if not more.isEmpty():
             component = connected_components(component.union(more))
     by_mark = nodes.join(component, "node", "left").select(
