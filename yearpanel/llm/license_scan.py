@@ -1,12 +1,11 @@
-"""Find license notices in texts by MinHash bands over overlapping windows.
+"""Find license notices in texts by an index of their shingles over overlapping windows.
 
 Templates and windows of a text are sets of five-word shingles. Each window is twice as long as the
 templates that it is meant for and starts one template length after the one before, so a notice
-always lies in one window whole. The smallest of 24 different hashes of each set are its bands; a
-window and a template that agree in one are compared exactly, by the share of the template's
-shingles that the window holds. A window that holds three quarters of a template's shingles is at
-least 0.34 similar to it, so all 24 bands miss it in one of 20,000 cases. All steps are Spark
-expressions.
+always lies in one window whole. A window that holds enough of a template's shingles must hold one
+of its signposts: so many of its shingles that the others alone would be too few. Windows with a
+signpost are compared exactly, by the share of the template's shingles that they hold, so no notice
+is missed, however short. All steps are Spark expressions.
 
 Texts and windows that can't hold enough of any template are set aside first: for each template
 there are words of which every sufficient match has at least one.
@@ -14,11 +13,14 @@ there are words of which every sufficient match has at least one.
 
 from __future__ import annotations
 
+import json
+import math
+
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-BANDS = 24
 #: License notices, by SPDX identifier and form.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -51,21 +53,26 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
 
 
-def shingles_of(words: Column) -> Column:
-    """Hash of each run of five words; a shorter text has one run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(SHINGLE_WORDS))))
+def shingles_of(words: Column, width: Column) -> Column:
+    """Hash of each run of ``width`` words; a shorter text has one run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
 
 
-def bands_of(shingles: Column) -> Column:
-    """For each band the smallest of its own hashes of the shingles."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(BANDS)),
-        lambda band: F.struct(
-            band.alias("band"),
-            F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, band))).alias("least"),
-        ),
-    )
+def word_runs(words: list[str]) -> list[list[str]]:
+    """Each run of five words of a template; a shorter one is a single run."""
+    return [words[i : i + SHINGLE_WORDS] for i in range(max(1, len(words) - SHINGLE_WORDS + 1))]
+
+
+def template_shingles(text: str) -> list[int]:
+    """The different shingles of a template, hashed as ``shingles_of`` does for a column."""
+    hashes = []
+    for run in word_runs(plain_words(text)):
+        value = 42
+        for word in run:
+            value = xxhash.xxh64_intdigest(word.encode(), value)
+        hashes.append(value - 2**64 if value >= 2**63 else value)
+    return list(dict.fromkeys(hashes))
 
 
 def telling_words(template: str, share: float) -> list[str]:
@@ -75,7 +82,7 @@ def telling_words(template: str, share: float) -> list[str]:
     words come first, as they are rarer.
     """
     words = plain_words(template)
-    runs = [set(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))]
+    runs = [set(run) for run in word_runs(words)]
     chosen: list[str] = []
     for word in sorted(set(words), key=lambda w: (-len(w), w)):
         if sum(not run & set(chosen) for run in runs) < share * len(runs):
@@ -92,46 +99,47 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     number of that window's first word, from 0. Null and empty texts hold no license. Rows with one
     doc_id count as one document; those without it are left out.
     """
-    spark = docs.sparkSession
-    rows = [
-        F.struct(F.lit(i).alias("template"), F.lit(name).alias("license"),
-                 F.lit(1 << (len(plain_words(text)) - 1).bit_length()).alias("reach"),
-                 F.array(*map(F.lit, plain_words(text))).alias("words"))
-        for i, (name, text) in enumerate(templates)
-    ]
-    known = spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select(
-        "t.template", "t.license", "t.reach", F.array_distinct(shingles_of(F.col("t.words"))).alias("known")
-    )
-    telling: dict[int, set[str]] = {}
-    for _, text in templates:
-        telling.setdefault(1 << (len(plain_words(text)) - 1).bit_length(), set()).update(telling_words(text, share))
-    words = set().union(*telling.values())
-    scales = [F.struct(F.lit(reach).alias("reach"), F.array(*map(F.lit, sorted(some))).alias("telling"))
-              for reach, some in sorted(telling.items())]
+    scales: dict[tuple[int, int], dict] = {}
+    for license_id, text in templates:
+        words, known = plain_words(text), template_shingles(text)
+        key = 1 << (len(words) - 1).bit_length(), min(SHINGLE_WORDS, len(words))
+        scale = scales.setdefault(key, {"telling": set(), "signposts": set(), "templates": []})
+        scale["telling"].update(telling_words(text, share))
+        scale["signposts"].update(known[: len(known) - math.ceil(share * len(known)) + 1])
+        scale["templates"].append({"license": license_id, "known": known})
+
+    def constant(values: list, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+    def of_scale(name: str, kind: str) -> Column:
+        """What the row's scale has under ``name``, without a copy of it in every row."""
+        return F.element_at(constant([list(s[name]) for s in scales.values()], f"array<{kind}>"), F.col("scale"))
+
+    telling = of_scale("telling", "string")
+    sizes = constant([{"scale": i, "reach": reach, "width": width} for i, (reach, width) in enumerate(scales, 1)],
+                     "struct<scale:int,reach:int,width:int>")
+    anywhere = sorted(set().union(*(s["telling"] for s in scales.values())))
     hopeful = docs.select("doc_id", F.lower("text").alias("text")).where(
-        F.col("doc_id").isNotNull() & F.exists(F.array(*map(F.lit, sorted(words))), lambda w: F.contains("text", w))
+        F.col("doc_id").isNotNull() & F.exists(constant(anywhere, "string"), lambda w: F.contains("text", w))
     )
-    windows = hopeful.select(
-        "doc_id", F.xxhash64("text").alias("row"), words_of(F.col("text")).alias("words")
-    ).select(
-        "doc_id", "row", F.explode(F.array(*scales)).alias("scale"), "words"
-    ).where(F.arrays_overlap("words", "scale.telling")).select(
-        "doc_id", "row", "scale.reach", "scale.telling", "words",
-        F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.col("scale.reach"))).alias("first_word"),
+    windows = hopeful.select("doc_id", words_of(F.col("text")).alias("words")).select(
+        "doc_id", "words", F.inline(sizes)
+    ).where(F.arrays_overlap("words", telling)).select(
+        "doc_id", "scale", "reach", "width", "words",
+        F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.col("reach"))).alias("first_word"),
     ).withColumn("words", F.slice("words", F.col("first_word") + 1, 2 * F.col("reach"))).where(
-        F.arrays_overlap("words", "telling")
-    ).select("doc_id", "row", "reach", "first_word", F.array_distinct(shingles_of(F.col("words"))).alias("held"))
-    place = ["doc_id", "row", "reach", "first_word"]
-    retrieved = (
-        windows.select(*place, F.explode(bands_of(F.col("held"))).alias("b")).select(*place, "b.band", "b.least")
-        .join(known.select("template", "reach", F.explode(bands_of(F.col("known"))).alias("b"))
-              .select("template", "reach", "b.band", "b.least"), ["reach", "band", "least"])
-        .select(*place, "template").distinct()
+        F.arrays_overlap("words", telling)
+    ).select("doc_id", "scale", "first_word", F.array_distinct(shingles_of(F.col("words"), F.col("width"))).alias("held"))
+    compared = F.transform(
+        of_scale("templates", "struct<license:string,known:array<long>>"),
+        lambda t: F.struct(
+            t["license"].alias("license"),
+            (F.size(F.array_intersect("held", t["known"])) / F.size(t["known"])).alias("containment"),
+        ),
     )
-    containment = F.size(F.array_intersect("held", "known")) / F.size("known")
     return (
-        retrieved.join(windows, place).join(known.drop("reach"), "template")
-        .withColumn("containment", containment).where(F.col("containment") >= share)
+        windows.where(F.arrays_overlap("held", of_scale("signposts", "long")))
+        .select("doc_id", "first_word", F.inline(compared)).where(F.col("containment") >= share)
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("at"))).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.at")).alias("first_word"))
