@@ -21,6 +21,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
+#: Licenses without a version in their names, as in "under the MIT License".
+NAMES = (
+    ("MIT", "MIT License"), ("MIT", "Expat License"), ("ISC", "ISC License"), ("Zlib", "zlib License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", "2-Clause BSD License"),
+    ("BSD-2-Clause", "Simplified BSD License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "3-Clause BSD License"), ("BSD-3-Clause", "New BSD License"),
+    ("BSD-3-Clause", "Modified BSD License"), ("Apache-2.0", "Apache 2.0 License"),
+)
+#: Licenses whose names end in a version, which notices write in several ways.
+VERSIONED = (
+    ("Apache-2.0", "Apache License", "2.0"), ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("MPL-2.0", "Mozilla Public License", "2.0"), ("EPL-1.0", "Eclipse Public License", "1.0"),
+    ("EPL-2.0", "Eclipse Public License", "2.0"), ("BSL-1.0", "Boost Software License", "1.0"),
+)
+#: Creative Commons licenses: the short form of the terms and the long one.
+COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+#: The notice that the GNU licenses ask for, with the kind of work, the license and its version.
+GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the {} as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
 #: License notices, by SPDX identifier and form.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,14 +60,30 @@ TEMPLATES = (
      "distribute, sublicense, and/or sell copies of the Software"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
      "are permitted provided that the following conditions are met"),
-    ("GPL-3.0", "GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms "
-     "of the GNU General Public License as published by the Free Software Foundation, either version 3 "
-     "of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+     "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+     "Public License 2.0 which is available at"),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+     "Public License v1.0 which accompanies this distribution"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *((license_id, f"{start} {name}") for license_id, name in NAMES for start in ("under the", "under the terms of the")),
+    *((license_id, f"{name} {sign}{version}") for license_id, name, version in VERSIONED
+      for sign in ("", "v", "v. ", "version ")),
+    *((license_id, GNU_NOTICE.format(work, name, version)) for license_id, name, version in VERSIONED
+      if name.startswith("GNU") for work in ("program", "library")),
+    *((f"CC-{short}-4.0", text) for short, long in COMMONS
+      for text in (f"CC {short} 4.0", f"Creative Commons {long} 4.0 International")),
 )
+#: A tag that names licenses by their SPDX identifiers, and the expression behind it.
+SPDX_TAG = r"(?i)\bspdx-license-identifier\s*:"
+SPDX_EXPRESSION = r"^\s*(\(*[A-Za-z0-9.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[A-Za-z0-9.+-]+\)*)*)"
+
+
 
 
 def plain_words(text: str) -> list[str]:
@@ -78,35 +121,69 @@ def template_shingles(text: str) -> list[int]:
 def telling_words(template: str, share: float) -> list[str]:
     """Words of which every match of ``share`` of the template's shingles has at least one.
 
-    A set of words will do once the shingles without any of them are too few for a match. Longer
-    words come first, as they are rarer.
+    A set of words will do once the shingles without any of them are too few for a match. Forms of
+    "license" come first, as most templates share them, then longer words, as they are rarer.
     """
     words = plain_words(template)
     runs = [set(run) for run in word_runs(words)]
     chosen: list[str] = []
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+    for word in sorted(set(words), key=lambda w: (not w.startswith("license"), w == "by", -len(w), w)):
         if sum(not run & set(chosen) for run in runs) < share * len(runs):
             break
         chosen.append(word)
     return chosen
 
 
+def rivals(known: set[int], license_id: str, others: list[tuple[str, set[int]]], share: float) -> list[list[int]]:
+    """For each template of another license that holds ``share`` of ``known``, the shingles it lacks.
+
+    Notices of one family differ in a name or a number only, so a match needs one of these.
+    """
+    return [sorted(known - other) for name, other in others
+            if name != license_id and known - other and len(known & other) >= share * len(known)]
+
+
+def declared_licenses(docs: DataFrame) -> DataFrame:
+    """Licenses that SPDX tags in ``docs`` name: doc_id, license, containment (1) and first_word.
+
+    Every license of an expression counts; exceptions and the endings for later versions are left out.
+    """
+    pieces = docs.where(F.col("doc_id").isNotNull() & F.contains(F.lower("text"), F.lit("spdx-license-identifier"))).select(
+        "doc_id", F.split("text", SPDX_TAG, -1).alias("pieces")
+    ).withColumn("sizes", F.transform("pieces", lambda p: F.size(words_of(p))))
+    tags = pieces.select("doc_id", "sizes", F.posexplode("pieces").alias("tag", "piece")).where("tag > 0")
+    expression = F.regexp_replace(F.regexp_extract("piece", SPDX_EXPRESSION, 1), r"(?i)\s+WITH\s+[^\s)]+", "")
+    # Each tag before this one is three words.
+    before = F.aggregate(F.slice("sizes", 1, F.col("tag")), F.lit(0), lambda a, b: a + b) + 3 * (F.col("tag") - 1)
+    known = {name.lower(): name for name, _ in TEMPLATES}
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    found = tags.select("doc_id", before.alias("first_word"), F.explode(F.split(expression, r"(?i)\s+(?:AND|OR)\s+")).alias("name"))
+    name = F.regexp_replace("name", r"(?i)^\(+|(?:-only|-or-later|\+)?[.)]*$", "")
+    return found.withColumn("name", name).where("name != ''").select(
+        "doc_id", F.coalesce(F.element_at(names, F.lower("name")), "name").alias("license"),
+        F.lit(1.0).alias("containment"), "first_word",
+    )
+
+
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   share: float = 0.75) -> DataFrame:
     """One row per document and license found: doc_id, license, containment and first_word.
 
     containment is the largest share of a template's shingles in one window, and first_word the
-    number of that window's first word, from 0. Null and empty texts hold no license. Rows with one
+    number of that window's first word, from 0. SPDX tags count in full, from their own first word. Null and empty texts hold no license. Rows with one
     doc_id count as one document; those without it are left out.
     """
     scales: dict[tuple[int, int], dict] = {}
+    others = [(license_id, set(template_shingles(text))) for license_id, text in templates]
     for license_id, text in templates:
         words, known = plain_words(text), template_shingles(text)
         key = 1 << (len(words) - 1).bit_length(), min(SHINGLE_WORDS, len(words))
         scale = scales.setdefault(key, {"telling": set(), "signposts": set(), "templates": []})
         scale["telling"].update(telling_words(text, share))
         scale["signposts"].update(known[: len(known) - math.ceil(share * len(known)) + 1])
-        scale["templates"].append({"license": license_id, "known": known})
+        scale["templates"].append(
+            {"license": license_id, "known": known, "rivals": rivals(set(known), license_id, others, share)}
+        )
 
     def constant(values: list, kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
@@ -131,7 +208,10 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         F.arrays_overlap("words", telling)
     ).select("doc_id", "scale", "first_word", F.array_distinct(shingles_of(F.col("words"), F.col("width"))).alias("held"))
     compared = F.transform(
-        of_scale("templates", "struct<license:string,known:array<long>>"),
+        F.filter(
+            of_scale("templates", "struct<license:string,known:array<long>,rivals:array<array<long>>>"),
+            lambda t: F.forall(t["rivals"], lambda own: F.arrays_overlap("held", own)),
+        ),
         lambda t: F.struct(
             t["license"].alias("license"),
             (F.size(F.array_intersect("held", t["known"])) / F.size(t["known"])).alias("containment"),
@@ -140,6 +220,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     return (
         windows.where(F.arrays_overlap("held", of_scale("signposts", "long")))
         .select("doc_id", "first_word", F.inline(compared)).where(F.col("containment") >= share)
+        .select("doc_id", "license", "containment", "first_word").union(declared_licenses(docs))
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("at"))).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.at")).alias("first_word"))
