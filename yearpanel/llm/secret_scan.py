@@ -28,6 +28,18 @@ class SecretRule:
     group: int = 0
 
 
+#: Line breaks and white space around the lines of a key, also as escapes inside a quoted string.
+_BREAK = r"(?:[\x20\t\r\n]|\\[rnt])*+"
+#: A private key from its first line to its last; without a last line, to the end of its headers and
+#: base64 lines. A short piece of base64 counts if it is padded or ends its line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----|"
+    rf"(?:{_BREAK}(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]{{24,}}+)*+"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]++(?:={{1,2}}|(?=[\x20\t]*(?:[\r\n\\\"']|$))))?+)"
+)
+
 #: In order of precedence among spans that start at one place.
 RULES = (
     SecretRule(
@@ -38,7 +50,7 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 20),
     # A run of 24 or more is the same as a run whose length is then checked, and quicker to find.
     SecretRule("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
@@ -52,10 +64,12 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     Follows literal runs through groups and alternatives; whatever else comes ends a run.
     """
     runs = _literal_runs(re._parser.parse(pattern))
-    return list(dict.fromkeys(
+    ways = list(dict.fromkeys(
         frozenset(run[i : i + 3].lower() for run in line for i in range(len(run) - 2))
         for line in runs
     ))
+    # A text that has all of a larger alternative has the smaller one too.
+    return [way for way in ways if not any(other < way for other in ways)]
 
 
 def _literal_runs(parsed) -> list[tuple[str, ...]]:
