@@ -52,6 +52,25 @@ def test_url_verdicts(spark):
     }
 
 
+def test_relative_aliases_belong_to_their_page(spark):
+    link = '<link rel="canonical" href="{}">'
+    targets = {
+        "/": "https://bad.net/", "/a?b=1": "https://bad.net/a?b=1", "c": "https://bad.net/x/c", "../c/.": "https://bad.net/c/",
+        "//other.org/d": "https://other.org/d", "?q": "https://bad.net/x/y?q", "#part": "https://bad.net/x/y?z",
+        "http://full.org/e": "http://full.org/e", "./": "https://bad.net/x/",
+    }
+    pages = spark.createDataFrame([("https://bad.net/x/y?z", link.format(t)) for t in targets], "url string, html string")
+    assert sorted(r.alias for r in url_filter.page_links(pages).collect()) == sorted(targets.values())
+
+    pages = spark.createDataFrame([
+        (1, "https://bad.net/x", link.format("/")), (2, "https://good.com/x", link.format("/")),
+        (3, "https://good.com/", ""), (4, "https://shop.com/old", link.format("/net")), (5, "https://shop.com/net", ""),
+    ], "page_id long, url string, html string")
+    rules = (("block", "net/"), ("block", "shop.com/net"))
+    rows = url_filter.judge_urls(pages, rules, url_filter.page_links(pages)).collect()
+    assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

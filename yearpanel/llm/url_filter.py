@@ -36,13 +36,50 @@ def path_of(url: Column) -> Column:
     return F.coalesce(path, F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """A path that starts with ``/`` without its ``.`` and ``..`` segments."""
+    parts = F.slice(F.split(path, "/", -1), 2, F.size(F.split(path, "/", -1)))
+    none = F.array().cast("array<string>")
+    kept = F.aggregate(parts, none, lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+    ).otherwise(F.concat(done, F.array(part))))
+    # A last segment of dots names a folder.
+    ending = F.when(F.element_at(parts, -1).isin(".", "..") & (F.size(kept) > 0), "/").otherwise("")
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"), ending)).otherwise(path)
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The URL that ``target`` means on ``page`` (RFC 3986); as written if ``page`` is no URL.
+
+    Fragments name places in a page, so they are left out of relative targets.
+    """
+    origin = F.regexp_extract(page, r"^([^:/?#]+://[^/?#]*)", 1)
+    scheme = F.regexp_extract(page, r"^([^:/?#]+:)//", 1)
+    path = F.when(path_of(page) == "", "/").otherwise(path_of(page))
+    relative = F.regexp_replace(target, "#.*$", "")
+    own, query = F.regexp_extract(relative, r"^([^?]*)", 1), F.regexp_extract(relative, r"(\?.*)$", 1)
+    folder = F.regexp_extract(path, r"^(.*/)", 1)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (origin == ""), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(relative == "", F.regexp_replace(page, "#.*$", ""))
+        .when(own == "", F.concat(origin, path, query))
+        .when(own.startswith("/"), F.concat(origin, without_dots(own), query))
+        .otherwise(F.concat(origin, without_dots(F.concat(folder, own)), query))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """Links (url, alias) from the canonical and refresh tags of ``pages`` (url, html)."""
+    """Links (url, alias) from the canonical and refresh tags of ``pages`` (url, html).
+
+    Relative targets are resolved against the page's URL.
+    """
     targets = [
         F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
         for tag, attribute in ALIAS_TAGS
     ]
-    return pages.select("url", F.explode(F.array(*targets)).alias("alias")).where("alias != ''")
+    named = F.filter(F.array(*targets), lambda target: target != "")
+    return pages.select("url", F.explode(F.transform(named, lambda t: resolved(t, F.col("url")))).alias("alias"))
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], links: DataFrame) -> DataFrame:
