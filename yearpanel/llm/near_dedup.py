@@ -27,6 +27,8 @@ REGISTERS = 128
 #: Registers per band. At a similarity of 0.75, all 32 bands miss a pair 5 times in a million.
 BAND = 4
 MANTISSA_BITS = 10
+#: Ratio between the bounds of a class of set sizes.
+SIZE_STEP = 1.1
 #: Standard errors that an estimate may lie below the threshold before its pair is dropped.
 SLACK = 4.0
 
@@ -117,7 +119,7 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def linkable(sets: DataFrame, threshold: float) -> DataFrame:
-    """Those ``sets`` that can be similar to another one, with n_common, the shingles found elsewhere.
+    """Those ``sets`` that can be similar to another one.
 
     Shingles that only one set holds count in a union but in no intersection, so they bound every
     similarity of that set. Copies of one passage in otherwise different texts end here.
@@ -128,12 +130,10 @@ def linkable(sets: DataFrame, threshold: float) -> DataFrame:
         .groupBy("node").agg(F.count("*").alias("n_own"))
     )
     n_common = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    return sets.join(own, "node", "left").withColumn("n_common", n_common).drop("n_own").where(
-        F.col("n_common") >= threshold * F.col("n_shingles")
-    )
+    return sets.join(own, "node", "left").where(n_common >= threshold * F.col("n_shingles")).drop("n_own")
 
 
-def _with_another_hub(placed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+def _with_another_hub(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of nodes with the main one outside their hub's component."""
     main = placed.groupBy("band").agg(F.max_by("component", F.col("node") == F.col("hub")).alias("settled"))
     apart = placed.join(main, "band").where("component != settled")
@@ -145,34 +145,43 @@ def _with_another_hub(placed: DataFrame, nodes: DataFrame, threshold: float) ->
     )
 
 
-def _with_each_other(placed: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a node outside its hub's component and any other, by bands of twice the length.
+def _with_each_other(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a node outside its hub's component and any other that can be similar enough.
 
-    64 such bands miss a pair at a similarity of 0.75 once in a thousand. They keep apart documents
-    that only share a passage, which meet in short bands by the thousand. Pairs whose common shingles
-    are too few for their sizes are left out at once.
+    No such pair is missed: with all shingles in one order, rarest first, two sets that share i
+    shingles have their first common one before the last i - 1 of each. So only the start of each
+    set is joined. It is shorter the larger the partner, as a similarity of ``threshold`` then takes
+    more common shingles; partners are therefore sought by classes of their size. Shingles of one
+    node alone are left out first.
     """
     main = placed.groupBy("band").agg(F.max_by("component", F.col("node") == F.col("hub")).alias("settled"))
-    loose = placed.join(main, "band").where("component != settled").select("node", "component").distinct()
-    keys = F.transform(
-        F.sequence(F.lit(0), F.lit(63)),
-        lambda band: F.xxhash64(band, F.transform(
-            F.sequence(F.lit(0), F.lit(2 * BAND - 1)),
-            # Four ways to cut all registers into bands: neighbours, then every 3rd, 5th and 7th.
-            lambda i: F.get("registers", ((band * 2 * BAND + i) * (F.floor(band / 16) * 2 + 1)) % REGISTERS),
-        )),
+    loose = placed.join(main, "band").where("component != settled").select("node").distinct()
+    shingle = placed.select("node").distinct().join(sets, "node").select("node", F.explode("shingles").alias("shingle"))
+    shared = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    listed = shingle.join(shared, "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")
+    ).join(placed.select("node", "component").distinct(), "node").join(sets.select("node", "n_shingles"), "node")
+
+    size, n_common = F.col("n_shingles"), F.size("common")
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(SIZE_STEP)) + 1e-9)
+    # An intersection of i makes a similarity of i / (both sizes - i).
+    least = F.greatest(F.pow(F.lit(SIZE_STEP), F.col("partner")) * (1 - 1e-6), threshold * size)
+    needed = F.ceil(threshold / (1 + threshold) * (size + least) - 1e-6)
+    starts = stored(
+        listed.withColumn("own", size_class(size)).withColumn(
+            "partner", F.explode(F.sequence(size_class(threshold * size), size_class(size / threshold)))
+        ).withColumn("start", F.slice("common", 1, F.greatest(n_common - needed + 1, F.lit(0)).cast("int"))).select(
+            "node", "component", "n_shingles", "own", "partner", n_common.alias("n_common"), F.posexplode("start").alias("at", "s")
+        ).select("node", "component", "n_shingles", "own", "partner", (F.col("n_common") - F.col("at")).alias("left"), "s.shingle"),
+        "starts",
     )
-    everyone = placed.select("node", "component").distinct().join(nodes, "node").select(
-        F.explode(keys).alias("band"), "node", "component", "n_shingles", "n_common"
+    side = lambda rows, name, own, partner: rows.select(
+        F.xxhash64(own, partner, "shingle").alias("key"), F.col("node").alias(name), F.col("component").alias(f"of_{name}"),
+        F.col("n_shingles").alias(f"size_{name}"), F.col("left").alias(f"left_{name}"),
     )
-    side = lambda rows, name: rows.select("band", *[
-        F.col(column).alias(new) for column, new in
-        (("node", name), ("component", f"of_{name}"), ("n_shingles", f"size_{name}"), ("n_common", f"common_{name}"))
-    ])
-    left, right = side(everyone.join(loose.select("node"), "node"), "a"), side(everyone, "b")
-    # An intersection of i makes a similarity of i / (both sizes - i).
-    enough = F.least("common_a", "common_b") * (1 + threshold) >= threshold * (F.col("size_a") + F.col("size_b"))
-    return left.join(right, "band").where("of_a != of_b").where(enough).select(
+    left, right = side(starts.join(loose, "node"), "a", "own", "partner"), side(starts, "b", "partner", "own")
+    enough = F.least("left_a", "left_b") * (1 + threshold) >= threshold * (F.col("size_a") + F.col("size_b")) - 1e-6
+    return left.join(right, "key").where("of_a != of_b").where(enough).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
 
@@ -215,7 +224,6 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         ).where(F.size("shingles") == F.col("n_shingles")).drop("mark"), "sets",
     )
     sets = stored(linkable(sets, threshold), "linkable")
-    nodes_left = sets.drop("shingles")
     groups = stored(in_company(met.drop("n").join(sets.select("node"), "node")), "met")
     # The member that meets most others, in all bands together, is the likeliest origin of copies.
     weight = groups.groupBy("node").agg(F.sum("n").alias("weight"))
@@ -229,7 +237,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
         placed = groups.join(component, "node", "left").select(
             "band", "node", "weight", "hub", F.coalesce("component", "node").alias("component")
         )
-        more = stored(verified(compare(placed, nodes_left, threshold).distinct(), sets, threshold), "verified")
+        more = stored(verified(compare(placed, sets, threshold).distinct(), sets, threshold), "verified")
         if not more.isEmpty():
             component = connected_components(component.union(more))
     by_mark = nodes.join(component, "node", "left").select(
