@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop failing lines, then judge what is left.
 
 A line fails when it looks like navigation (items between separators), lacks the
-punctuation of prose (no sentence ends in it, or marks stuck to most of its words), or holds a
-boilerplate phrase. A document is rejected when its failing lines hold too many of its words,
+punctuation of prose (no sentence ends in it, or marks stuck to most of its words), or consists of
+boilerplate phrases to a fair part. A document is rejected when its failing lines hold too many of its words,
 when it is very short, or when much of it repeats itself.
 """
 
@@ -32,11 +32,15 @@ BOILERPLATE = (
 
 @dataclass(frozen=True)
 class LineRules:
-    """Thresholds of the line and document verdicts, as shares of words."""
+    """Thresholds of the line and document verdicts, as shares of words.
+
+    The share of boilerplate is one of characters, so that it also suits scripts without spaces.
+    """
 
     max_separators: float = 0.2
     max_symbols: float = 0.5
     max_exclamations: float = 0.5
+    max_boilerplate: float = 0.1
     max_lost_words: float = 0.5
     min_words: int = 10
     max_repeated: float = 0.2
@@ -79,7 +83,10 @@ def judge(text: str | None, rules: LineRules) -> tuple:
     failing = {line for line, n in full if line_fails(line, n, rules, marks)}
     lowered = text.lower()
     if phrases := [phrase for phrase in BOILERPLATE if phrase in lowered]:
-        failing |= {line for line, _ in full if any(p in line.lower() for p in phrases)}
+        failing |= {
+            line for line, _ in full
+            if sum(line.lower().count(p) * len(p) for p in phrases) > rules.max_boilerplate * len(line.strip())
+        }
     lost = sum(n for line, n in full if line in failing)
     repeated = repeated_words(words)
     base_failed = len(words) < rules.min_words or repeated > rules.max_repeated * len(words)
