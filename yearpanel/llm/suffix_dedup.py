@@ -168,8 +168,9 @@ def _sort_shards(length: int):
         out = [(shard[a]["gram"], shard[a]["mark"], int(b), int(c) + length, None, None)
                for a, b, c in zip(w[new], o[new], o[ends], strict=True)]
         # Strings of anchors that other shards hold too: each different one once, as a digest.
-        _, one = np.unique(number, return_index=True)
-        for i in one[np.array([shard[a]["parts"] > 1 for a in which[one]], bool)] if len(one) else ():
+        split = np.flatnonzero(np.array([r["parts"] > 1 for r in shard], bool)[which])
+        _, one = np.unique(number[split], return_index=True)
+        for i in split[one]:
             r, b = shard[which[i]], int(offset[i])
             digest = xxhash.xxh3_64_intdigest(r["context"][b : b + length]) - 2**63
             out.append((r["gram"], r["mark"], b, b + length, digest, int(owners[which[i]] + b)))
