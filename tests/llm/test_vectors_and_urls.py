@@ -29,6 +29,20 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest_neighbours(few, few.where("vec_id = 0")).count() == 4
 
 
+def test_queries_of_a_crowded_bucket_are_dealt_out(spark):
+    draw = np.random.default_rng(4)
+    rows = np.ones(8) + draw.standard_normal((400, 8)) * 1e-3  # all in one bucket
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors, count=3, tables=1, bucket_size=25)
+    cogroup = next(x for x in found._jdf.queryExecution().toString().split("\n") if "FlatMapCoGroupsInArrow" in x)
+    assert "query_part" in cogroup
+    scores = rows @ rows.T
+    np.fill_diagonal(scores, -np.inf)
+    got = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
+    best = np.argsort(-scores, axis=1)[:, :3]
+    assert np.mean([got.get((q, k + 1)) == best[q, k] for q in range(400) for k in range(3)]) > 0.9
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(50)] + [(i + 100, 100) for i in range(30)] + [(7, 7), (None, 3), (300, 300)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

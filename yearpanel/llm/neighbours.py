@@ -173,12 +173,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
         return made.select("vec_id", "embedding", F.explode("keys").alias("bucket"))
 
     members = keyed(vectors, False)
-    # Large buckets are dealt out in parts; queries go to every part.
-    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * bucket_size)).cast("int").alias("parts"))
-    members = members.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    visits = keyed(queries, True).distinct().join(parts, "bucket").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    # Large buckets are dealt out in parts, and so are the queries that visit them; each part of the
+    # queries meets each part of the vectors.
+    most = max(1, -(-queries.count() // (4 * bucket_size)))
+    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * bucket_size)).cast("int").alias("parts")).withColumn(
+        "query_parts", F.least("parts", F.lit(most))
     )
+    dealt = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    members = members.join(parts, "bucket").withColumn("part", dealt("parts")).withColumn("query_part", every("query_parts"))
+    visits = keyed(queries, True).distinct().join(parts, "bucket").withColumn(
+        "query_part", dealt("query_parts")
+    ).withColumn("part", every("parts"))
 
     def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
         out: list[tuple] = []
@@ -197,8 +203,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
             "score": pa.array(columns[2], pa.float64()),
         })
 
-    found = visits.select("bucket", "part", "vec_id", "embedding").groupBy("bucket", "part").cogroup(
-        members.select("bucket", "part", "vec_id", "embedding").groupBy("bucket", "part")
+    place = ["bucket", "part", "query_part"]
+    found = visits.select(*place, "vec_id", "embedding").groupBy(*place).cogroup(
+        members.select(*place, "vec_id", "embedding").groupBy(*place)
     ).applyInArrow(rank, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     # Each table may find a vector once; keeping that many leaves ``count`` different ones.
