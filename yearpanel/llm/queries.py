@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearpanel.llm import bpe, license_scan, mixing, near_dedup, neighbours, quality_model, quality_rules, secret_scan, suffix_dedup, url_filter
+from yearpanel.llm import (
+    bpe, filter_audit, license_scan, mixing, near_dedup, neighbours, quality_model, quality_rules, secret_scan,
+    source_divergence, suffix_dedup, url_filter,
+)
 from yearpanel.session import load_table
 
 #: Rules of the URL filter: verdict, host and path.
@@ -107,3 +110,13 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur twice."""
     return suffix_dedup.remove_repeats(load_table(spark, folder, "documents"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(load_table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language's documents, in every order."""
+    return filter_audit.audit_filters(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
