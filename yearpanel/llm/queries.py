@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearpanel.llm import (
-    bpe, filter_audit, license_scan, mixing, near_dedup, neighbours, quality_model, quality_rules, secret_scan,
-    source_divergence, suffix_dedup, url_filter,
+    bpe, filter_audit, license_scan, mixing, near_dedup, neighbours, ngram_join, quality_model, quality_rules,
+    secret_scan, source_divergence, suffix_dedup, url_filter,
 )
 from yearpanel.session import load_table
 
@@ -112,6 +112,11 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_dedup.remove_repeats(load_table(spark, folder, "documents"))
 
 
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of similar documents for every document, at a similarity of 0.8."""
+    return ngram_join.join_similar(load_table(spark, folder, "documents"))
+
+
 def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and by which words."""
     return source_divergence.source_divergence(load_table(spark, folder, "documents"))
