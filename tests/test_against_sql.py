@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import same_rows
-from yearpanel.operators import analyses_sql, releases_sql, requests_sql
+from yearpanel.operators import analyses_sql, history_sql, releases_sql, requests_sql
 from yearpanel.plans import jobs
 
 TABLES = ("wide_rows", "csv_lines", "json_docs", "source_files", "report_requests")
@@ -52,6 +52,12 @@ CASES = {
     "top_n_per_request": requests_sql.TOP_N_PER_REQUEST_SQL,
     "decline_per_request": requests_sql.DECLINE_PER_REQUEST_SQL,
     "fastest_growing_per_request": requests_sql.FASTEST_GROWING_PER_REQUEST_SQL,
+    "panel_history": history_sql.PANEL_HISTORY_SQL,
+    "outdated_rankings": history_sql.OUTDATED_RANKINGS_SQL,
+    "harmonised_panel": history_sql.HARMONISED_PANEL_SQL,
+    "fill_series_gaps": history_sql.FILL_SERIES_GAPS_SQL,
+    "growth_rate_annualised": history_sql.GROWTH_RATE_ANNUALISED_SQL,
+    "indicator_correlation": history_sql.INDICATOR_CORRELATION_SQL,
 }
 
 

@@ -17,15 +17,18 @@ PANEL_KEY = ("country_code", "indicator_code", "year")
 _RELEASE_ORDER = ("published_at", "file_id", "row_no")
 
 
-def released_rows(wide: DataFrame, files: DataFrame) -> DataFrame:
-    """Panel rows with a code whose upload is in the manifest, with its publication time.
+def released_rows(
+    wide: DataFrame, files: DataFrame, of_upload: tuple[str, ...] = ("published_at",),
+    indicator: str | None = None,
+) -> DataFrame:
+    """Panel rows with a code whose upload is in the manifest, with its columns ``of_upload``.
 
     The wide records meet the manifest before their years are unpivoted, while there is one
     row for each. Adaptive execution broadcasts the manifest when it is small.
     """
-    manifest = files.select("file_id", "published_at")
+    manifest = files.select("file_id", *of_upload)
     released = wide.where(F.col("country_code").isNotNull()).join(manifest, "file_id")
-    return clean_wide_rows(released, carry=("file_id", "row_no", "published_at"))
+    return clean_wide_rows(released, carry=("file_id", "row_no", *of_upload), indicator=indicator)
 
 
 def _newest(columns: tuple[str, ...]) -> Column:

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from yearpanel.operators import analyses as A
 from yearpanel.operators import approx as X
 from yearpanel.operators import cleaning as C
+from yearpanel.operators import forecast as FC
 from yearpanel.operators import grouped as G
+from yearpanel.operators import harmonise as H
+from yearpanel.operators import history as HIST
 from yearpanel.operators import quality as Q
 from yearpanel.operators import releases as REL
 from yearpanel.operators import report as R
@@ -297,6 +300,38 @@ def global_aggregate_check(spark: SparkSession, folder: str) -> DataFrame:
     return REL.global_aggregate_check(latest)
 
 
+def merged_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel of the latest releases, merged anew and not stored."""
+    return REL.latest_release_panel(wide_rows(spark, folder), source_files(spark, folder))
+
+
+def panel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that was ever current, with the period in which it was."""
+    return HIST.panel_history(wide_rows(spark, folder), source_files(spark, folder))
+
+
+def harmonised_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return H.harmonised_panel(wide_rows(spark, folder))
+
+
+def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.fill_series_gaps(merged_panel(spark, folder))
+
+
+def growth_rate_annualised(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.growth_rate_annualised(merged_panel(spark, folder))
+
+
+def forecast_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts for 2020 to 2024; the merged panel is stored, as fitting reads it several times."""
+    panel = write_table(merged_panel(spark, folder), f"{run_dir(spark, 'forecast')}/panel")
+    return FC.forecast_values(panel)
+
+
+def indicator_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.indicator_correlation(merged_panel(spark, folder))
+
+
 def file_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
     validation = JSON.json_doc_validation(json_docs(spark, folder))
     return REL.file_manifest_check(
@@ -338,3 +373,13 @@ def decline_per_request(spark: SparkSession, folder: str) -> DataFrame:
 def fastest_growing_per_request(spark: SparkSession, folder: str) -> DataFrame:
     panel = indicator_panel(spark, folder)
     return REQ.fastest_growing_per_request(panel, resolved_requests(spark, folder))
+
+
+def outdated_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose top ten has changed since they were asked, with the countries that moved."""
+    history = write_table(
+        HIST.panel_history(wide_rows(spark, folder), source_files(spark, folder), DEFAULT_INDICATOR),
+        f"{run_dir(spark, 'outdated_rankings')}/history",
+    )
+    asked = load_table(spark, folder, "report_requests").groupBy("request_id").agg(F.min("requested_at").alias("requested_at"))
+    return HIST.outdated_rankings(history, REQ.valid_requests(resolved_requests(spark, folder)).join(asked, "request_id"))
