@@ -29,11 +29,27 @@ def test_neighbours_reach_their_recall(spark):
     assert neighbours.nearest_neighbours(few, few.where("vec_id = 0")).count() == 4
 
 
+def test_the_index_visits_little_of_grouped_vectors():
+    draw = np.random.default_rng(2)
+    rows = (draw.standard_normal((200, 32))[:, None] + 0.1 * draw.standard_normal((200, 20, 32))).reshape(-1, 32)
+    draw.shuffle(rows)
+    scores = rows[:50] @ rows.T
+    np.fill_diagonal(scores, -np.inf)
+    near = np.argsort(-scores, axis=1)[:, :10]
+    length = np.linalg.norm(rows, axis=1).max()
+    index, probes = neighbours.fitted_index(rows, 50, rows[near.ravel()], np.repeat(np.arange(50), 10), 8, length, 0.9)
+    home = index.buckets(rows)
+    keys = [[neighbours.bucket_keys(neighbours.likely_buckets(p, probes), t) for t, p in enumerate(q)] for q in index.places(rows[:50], True)]
+    visited = np.array([[np.isin(home[:, t], k) for t, k in enumerate(query)] for query in keys])
+    assert visited.sum() < 0.5 * 50 * len(rows)
+    assert np.mean([visited[q].any(axis=0)[near[q]].mean() for q in range(50)]) >= 0.9
+
+
 def test_queries_of_a_crowded_bucket_are_dealt_out(spark):
     draw = np.random.default_rng(4)
     rows = np.ones(8) + draw.standard_normal((400, 8)) * 1e-3  # all in one bucket
     vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(vectors, vectors, count=3, tables=1, bucket_size=25)
+    found = neighbours.nearest_neighbours(vectors, vectors, count=3, bucket_size=25, region_size=50)
     cogroup = next(x for x in found._jdf.queryExecution().toString().split("\n") if "FlatMapCoGroupsInArrow" in x)
     assert "query_part" in cogroup
     scores = rows @ rows.T

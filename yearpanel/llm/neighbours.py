@@ -4,7 +4,8 @@ Vectors get one more component that gives them all the same length, which turns
 product into the smallest distance. Each of several tables cuts random projections into cells; the
 cells of all its projections together name a bucket. A query visits its own bucket and then those
 it most likely just missed, in the order of how near it lies to the cell borders. Every bucket
-ranks its members by exact inner product, and the tables' best are merged.
+ranks its members by exact inner product, and the tables' best are merged. How many tables and
+buckets that takes is fitted on true neighbours.
 """
 
 from __future__ import annotations
@@ -102,37 +103,125 @@ def nearest(query: np.ndarray, rough: np.ndarray, vectors: np.ndarray, ids: np.n
     return near[order], scores[order]
 
 
-def enough_probes(tables: HashTables, sample: np.ndarray, count: int, recall: float) -> int:
-    """Fewest probes per table, doubling, that find ``recall`` of the sample's own neighbours.
+def true_neighbours(vectors: DataFrame, sample: np.ndarray, ids: np.ndarray, count: int) -> DataFrame:
+    """The ``count`` nearest of all vectors to each of a few: query, vec_id, embedding.
 
-    Neighbours in a sample lie farther apart than in the whole table, so this errs upwards.
+    One pass over the vectors where they lie; every task hands on only its own best.
     """
-    queries = sample[:128]
-    truth = queries @ sample.T
-    truth[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-    truth = np.argsort(-truth, axis=1)[:, :count]
-    home = tables.buckets(sample)
-    places, probes = tables.places(queries, True), 2
-    while True:
-        probes *= 2
-        found = 0
-        for query, best in zip(places, truth, strict=True):
-            visited = [bucket_keys(likely_buckets(place, probes), t) for t, place in enumerate(query)]
-            found += np.any([np.isin(home[best, t], keys) for t, keys in enumerate(visited)], axis=0).sum()
-        if found >= recall * truth.size or probes >= 3 ** places.shape[2]:
-            return probes
-
-
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, tables: int = 4,
-                       bucket_size: int = 1000, width: float = 2.5, recall: float = 0.95,
-                       sample_size: int = 4096) -> DataFrame:
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = batch.column(1).flatten().to_numpy().reshape(-1, sample.shape[1])
+            scores = sample @ rows.T
+            scores[ids[:, None] == batch.column(0).to_numpy()[None]] = -np.inf
+            top = np.argsort(-scores, axis=1)[:, :count]
+            query = np.repeat(np.arange(len(sample)), top.shape[1])
+            part = pa.table({
+                "query": query, "score": np.take_along_axis(scores, top, axis=1).ravel(),
+                "vec_id": batch.column(0).take(pa.array(top.ravel())), "embedding": batch.column(1).take(pa.array(top.ravel())),
+            })
+            held = part if held is None else pa.concat_tables([held, part])
+            held = held.sort_by([("query", "ascending"), ("score", "descending")])
+            query = held["query"].to_numpy()
+            held = held.filter(pa.array(np.arange(len(query)) - np.searchsorted(query, query) < count))
+        if held is not None:
+            yield from held.to_batches()
+
+    found = vectors.mapInArrow(best, "query long, score double, vec_id long, embedding array<double>")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return found.where(F.col("score") > float("-inf")).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= count
+    ).select("query", "vec_id", "embedding")
+
+
+#: Tables, and the width of a cell as a share of the vectors' length, that an index may use.
+SETTINGS = ((8, 1.5), (4, 1.5), (4, 2.5), (1, 2.5))
+MOST_PROBES = 1024
+
+
+def fitted_index(sample: np.ndarray, n_queries: int, near: np.ndarray, owner: np.ndarray, hashes: int, length: float,
+                 recall: float) -> tuple[HashTables, int]:
+    """The index and probes that find ``recall`` of true neighbours with the fewest comparisons.
+
+    The first ``n_queries`` vectors of ``sample`` ask; ``near`` are their neighbours among all
+    vectors, each with its query's number in ``owner``. ``sample`` tells how full the visited buckets are.
+    """
+    best = (len(sample) * n_queries, None, 0)  # a search of all vectors
+    for tables, width in SETTINGS:
+        index = make_tables(sample.shape[1], length, tables, hashes, width)
+        home, at, places = index.buckets(near), index.buckets(sample), index.places(sample[:n_queries], True)
+        probes = 1
+        while probes <= min(MOST_PROBES, 3**hashes):
+            probes *= 2
+            found = compared = 0
+            for query, place in enumerate(places):
+                keys = [bucket_keys(likely_buckets(p, probes), t) for t, p in enumerate(place)]
+                own = home[owner == query]
+                found += np.any([np.isin(own[:, t], k) for t, k in enumerate(keys)], axis=0).sum()
+                compared += sum(np.isin(at[:, t], k).sum() for t, k in enumerate(keys))
+            if compared >= best[0]:
+                break
+            if found >= recall * len(near):
+                best = (compared, index, probes)
+                break
+    if best[1] is None:  # no setting visits less: one bucket holds all
+        return make_tables(sample.shape[1], length, 1, 0, 1.0), 1
+    return best[1], best[2]
+
+
+def _rank_region(dimensions: int, count: int):
+    """Function for the queries and vectors of one region: each query's ``count`` + 1 best of its buckets."""
+    def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
+        result: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        if asked.num_rows and held.num_rows:
+            unpack = lambda t: t["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+            held = held.sort_by("bucket")
+            questions, rows, ids = unpack(asked), unpack(held), held["vec_id"].to_numpy()
+            keys = asked["keys"].combine_chunks()
+            visited, visitor = keys.flatten().to_numpy(), np.repeat(np.arange(len(questions)), keys.value_lengths().to_numpy())
+            order = np.argsort(visited, kind="stable")
+            visited, visitor = visited[order], visitor[order]
+            buckets, starts = np.unique(held["bucket"].to_numpy(), return_index=True)
+            found: dict[int, list] = {}
+            for bucket, start, end in zip(buckets, starts, [*starts[1:], len(rows)], strict=True):
+                here = np.unique(visitor[slice(*np.searchsorted(visited, [bucket, bucket + 1]))])
+                for first in range(start, end, 8192):
+                    part = slice(first, min(first + 8192, end))
+                    for some in range(0, len(here), 256):
+                        rough = questions[here[some : some + 256]] @ rows[part].T
+                        for query, scores in zip(here[some : some + 256], rough, strict=True):
+                            near, exact = nearest(questions[query], scores, rows[part], ids[part], count + 1)
+                            found.setdefault(query, []).append((ids[part][near], exact))
+            own = asked["vec_id"].to_numpy()
+            for query, lists in found.items():
+                near, scores = (np.concatenate(column) for column in zip(*lists, strict=True))
+                near, first = np.unique(near, return_index=True)  # tables may have found a vector repeatedly
+                scores = scores[first]
+                order = np.lexsort((near, -scores))
+                order = order[near[order] != own[query]][:count]
+                result.append((np.full(len(order), own[query]), near[order], scores[order]))
+        columns = [np.concatenate(c) for c in zip(*result, strict=True)] or [np.empty(0)] * 3
+        return pa.table({
+            "query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
+            "score": pa.array(columns[2], pa.float64()),
+        })
+
+    return rank
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, bucket_size: int = 200,
+                       region_size: int = 65_536, recall: float = 0.95, sample_size: int = 4096,
+                       sample_queries: int = 64) -> DataFrame:
     """For each query its ``count`` nearest vectors: query_id, rank (from 1), vec_id and score.
 
     Both inputs have vec_id and embedding; a vector is never its own neighbour. The number of
-    hashes follows the table's size, so that an average bucket holds about ``bucket_size``; a
-    table no larger than that is searched in full. The number of probes is fitted on at most
-    ``sample_size`` vectors. Vectors that are null or zero, or hold a null or non-finite number,
-    or lack the usual number of dimensions, take no part. Repeated vec_ids count once.
+    hashes follows the table's size, so that an average bucket would hold about ``bucket_size``. Tables,
+    cells and probes are fitted to find ``recall`` of the true neighbours of ``sample_queries`` vectors,
+    sought among all vectors, with the fewest comparisons. How few depends on the vectors: where they
+    form groups a small part of the table is visited, where they lie alike in all directions most of it.
+
+    Vectors that are null or zero, or hold a null or non-finite number, or lack the usual number of
+    dimensions, take no part. Repeated vec_ids count once.
     """
     def usable(df: DataFrame) -> DataFrame:
         sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
@@ -149,12 +238,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
         return vectors.sparkSession.createDataFrame([], result)
     fits = F.size("embedding") == kind.dimensions
     vectors, queries = usable(vectors).where(fits), usable(queries).where(fits)
-    hashes = max(0, round(np.log2(kind.n / bucket_size)))
-    index = make_tables(kind.dimensions, kind.length, tables if hashes else 1, hashes, width)
-    probes = 1
-    if hashes:
-        sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
-        probes = enough_probes(index, np.array(sample["embedding"].to_pylist()), count, recall)
+
+    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
+    sample, ids = np.array(drawn["embedding"].to_pylist()), drawn["vec_id"].to_numpy()
+    asking = min(sample_queries, len(sample))
+    truth = true_neighbours(vectors, sample[:asking], ids[:asking], count).toArrow()
+    hashes = max(1, round(np.log2(kind.n / bucket_size)))
+    near = np.array(truth["embedding"].to_pylist()).reshape(-1, kind.dimensions)
+    index, probes = fitted_index(sample, asking, near, truth["query"].to_numpy(), hashes, kind.length, recall)
 
     def keyed(df: DataFrame, as_queries: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,49 +260,29 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
                     [*batch.columns, pa.array(keys, pa.list_(pa.int64()))], names=["vec_id", "embedding", "keys"]
                 )
 
-        made = df.mapInArrow(run, "vec_id long, embedding array<double>, keys array<long>")
-        return made.select("vec_id", "embedding", F.explode("keys").alias("bucket"))
+        return df.mapInArrow(run, "vec_id long, embedding array<double>, keys array<long>")
 
-    members = keyed(vectors, False)
-    # Large buckets are dealt out in parts, and so are the queries that visit them; each part of the
-    # queries meets each part of the vectors.
-    most = max(1, -(-queries.count() // (4 * bucket_size)))
-    parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * bucket_size)).cast("int").alias("parts")).withColumn(
-        "query_parts", F.least("parts", F.lit(most))
-    )
+    # Buckets are dealt into regions, so that a query meets all it visits of a region at once.
+    regions = F.lit(max(1, -(-kind.n * index.shifts.shape[0] // region_size)))
+    region = lambda key: F.pmod(key, regions)
+    members = keyed(vectors, False).select("vec_id", "embedding", F.explode("keys").alias("bucket")).withColumn("region", region(F.col("bucket")))
+    visits = keyed(queries, True).distinct().withColumn(
+        "region", F.explode(F.array_distinct(F.transform("keys", region)))
+    ).withColumn("keys", F.filter("keys", lambda key: region(key) == F.col("region")))
+    # Crowded regions are cut into parts, and so are their visitors; each part meets each part.
+    size = lambda df, name: df.groupBy("region").agg(F.ceil(F.count("*") / (2 * region_size)).cast("int").alias(name))
+    parts = size(members, "parts").join(size(visits, "query_parts"), "region")
     dealt = lambda count: F.pmod(F.xxhash64("vec_id"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    members = members.join(parts, "bucket").withColumn("part", dealt("parts")).withColumn("query_part", every("query_parts"))
-    visits = keyed(queries, True).distinct().join(parts, "bucket").withColumn(
-        "query_part", dealt("query_parts")
-    ).withColumn("part", every("parts"))
-
-    def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if asked.num_rows and held.num_rows:
-            unpack = lambda t: np.array(t["embedding"].combine_chunks().flatten()).reshape(-1, kind.dimensions)
-            questions, rows, ids = unpack(asked), unpack(held), held["vec_id"].to_numpy()
-            for start in range(0, len(questions), 256):
-                rough = questions[start : start + 256] @ rows.T
-                for i, scores in enumerate(rough):
-                    own = asked["vec_id"][start + i].as_py()
-                    near, exact = nearest(questions[start + i], scores, rows, ids, count + 1)
-                    out.extend((own, int(ids[n]), float(s)) for n, s in zip(near, exact, strict=True) if ids[n] != own)
-        columns = list(zip(*out, strict=True)) or [(), (), ()]
-        return pa.table({
-            "query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
-            "score": pa.array(columns[2], pa.float64()),
-        })
-
-    place = ["bucket", "part", "query_part"]
-    found = visits.select(*place, "vec_id", "embedding").groupBy(*place).cogroup(
-        members.select(*place, "vec_id", "embedding").groupBy(*place)
-    ).applyInArrow(rank, "query_id long, vec_id long, score double")
+    members = members.join(parts, "region").withColumn("part", dealt("parts")).withColumn("query_part", every("query_parts"))
+    visits = visits.join(parts, "region").withColumn("query_part", dealt("query_parts")).withColumn("part", every("parts"))
+    place = ["region", "part", "query_part"]
+    found = visits.select(*place, "vec_id", "embedding", "keys").groupBy(*place).cogroup(
+        members.select(*place, "vec_id", "embedding", "bucket").groupBy(*place)
+    ).applyInArrow(_rank_region(kind.dimensions, count), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    # Each table may find a vector once; keeping that many leaves ``count`` different ones.
-    shortlist = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= (count + 1) * index.shifts.shape[0])
     return (
-        shortlist.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
         .select("query_id", "rank", "vec_id", "score")
     )
