@@ -29,24 +29,29 @@ FIRST_SHARE = 1 / 3
 SIZE_STEP = 1.05
 
 
-def in_company(sets: DataFrame, grams: str, percent: int) -> DataFrame:
-    """Those ``sets`` that can be similar to another one, judged by the array ``grams``.
-
-    An n-gram that only one set holds is in no intersection, but in each union of that set.
-    """
-    own = (
+def own_grams(sets: DataFrame, grams: str) -> DataFrame:
+    """Per ``node`` of ``sets``, how many n-grams of the array ``grams`` no other node has."""
+    return (
         sets.select("node", F.explode(grams).alias("gram"))
-        .groupBy("gram").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+        .groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("other")).where("node = other")
         .groupBy("node").agg(F.count("*").alias("own"))
     )
+
+
+def in_company(sets: DataFrame, own: DataFrame, percent: int) -> DataFrame:
+    """Those ``sets`` that can be similar to another one, given how many n-grams are their ``own``.
+
+    Such an n-gram is in no intersection, but in each union of that set.
+    """
     enough = 100 * (F.col("size") - F.coalesce("own", F.lit(0))) >= percent * F.col("size")
     return sets.join(own, "node", "left").where(enough).drop("own")
 
 
 def cut_into_segments(sets: DataFrame) -> DataFrame:
-    """Each node's segments: node, size, fragment, grams (in order), before and in_all.
+    """Each node's segments: node, size, fragment, grams (in order), before, in_all and weight.
 
     before counts the node's shared n-grams in earlier fragments, in_all those in any fragment.
+    weight is what the node has in common with all others together.
     """
     grams = sets.select("node", "size", F.explode("grams").alias("gram"))
     # N-grams are ordered by classes of their frequency, then by hash.
@@ -61,14 +66,17 @@ def cut_into_segments(sets: DataFrame) -> DataFrame:
     )
     along = F.col("gram") / F.lit(2.0**64) + 0.5
     fragment = F.col("first") + F.least(F.floor(along * (F.col("last") - F.col("first") + 1)), F.col("last") - F.col("first"))
-    placed = shared.join(F.broadcast(weights), "rarity").select("gram", "rarity", fragment.cast("int").alias("fragment"))
+    placed = shared.join(F.broadcast(weights), "rarity").select(
+        "gram", "rarity", "n", fragment.cast("int").alias("fragment")
+    )
     segments = grams.join(placed, "gram").groupBy("node", "size", "fragment").agg(
-        F.sort_array(F.collect_list(F.struct("rarity", "gram"))).alias("grams")
+        F.sort_array(F.collect_list(F.struct("rarity", "gram"))).alias("grams"), F.sum("n").alias("weight")
     ).withColumn("grams", F.col("grams.gram"))
     node = Window.partitionBy("node")
     return segments.select(
-        "*", (F.sum(F.size("grams")).over(node.orderBy("fragment")) - F.size("grams")).alias("before"),
-        F.sum(F.size("grams")).over(node).alias("in_all"),
+        "node", "size", "fragment", "grams",
+        (F.sum(F.size("grams")).over(node.orderBy("fragment")) - F.size("grams")).alias("before"),
+        F.sum(F.size("grams")).over(node).alias("in_all"), F.sum("weight").over(node).alias("weight"),
     )
 
 
@@ -88,14 +96,11 @@ def similar_pairs(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFr
 def pairs_with_hubs(segments: DataFrame) -> DataFrame:
     """Pairs of a node and the hub of those that start a segment with the same n-gram.
 
-    The hub is the node that meets most others in all fragments together, likely the origin of copies.
+    The hub is the one that has most in common with all others, likely the origin of copies.
     """
-    starts = segments.select("node", F.xxhash64("fragment", F.element_at("grams", 1)).alias("start"))
-    groups = starts.join(starts.groupBy("start").agg(F.count("*").alias("n")).where("n > 1"), "start")
-    weight = groups.groupBy("node").agg(F.sum("n").alias("weight"))
-    groups = groups.join(weight, "node")
-    hubs = groups.groupBy("start").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("hub"))
-    return groups.join(hubs, "start").where("node != hub").select(
+    starts = segments.select("node", "weight", F.element_at("grams", 1).alias("start"))
+    hubs = starts.groupBy("start").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("hub"))
+    return starts.join(hubs, "start").where("node != hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
     ).distinct()
 
@@ -159,16 +164,20 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     marked = stored(per_text(docs, ["doc_id"], sketch, "n_shingles long, mark binary, first array<long>"), "marked")
     nodes = stored(
-        marked.where("mark is not null").groupBy("mark").agg(
-            F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("first").alias("first")
-        ), "nodes",
+        marked.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size")), "nodes"
+    )
+    # Copies need no merging for this: they count as one under the hash of their mark.
+    by_mark = F.xxhash64("mark").alias("node")
+    members = stored(
+        in_company(nodes.select("id", "size", by_mark), own_grams(marked.select(by_mark, "first"), "first"), percent)
+        .select(F.col("id").alias("node"), "size"), "members",
     )
-    members = stored(in_company(nodes, "first", percent).select("node", "size"), "members")
     whole = per_text(
         members.join(docs, F.col("node") == F.col("doc_id")), ["node", "size"],
         lambda text: (shingles(text, hashes).view(np.int64),), "grams array<long>",
     ).where(F.size("grams") == F.col("size")).dropDuplicates(["node"])
-    sets = stored(in_company(stored(whole, "sets"), "grams", percent), "linkable")
+    sets = stored(whole, "sets")
+    sets = stored(in_company(sets, own_grams(sets, "grams"), percent), "linkable")
     segments = stored(cut_into_segments(sets), "segments")
 
     links = stored(similar_pairs(pairs_with_hubs(segments), segments, percent), "links")
@@ -176,7 +185,7 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     more = stored(similar_pairs(pairs_apart(segments, component, percent), segments, percent), "more_links")
     if not more.isEmpty():
         component = connected_components(links.union(more))
-    by_mark = nodes.join(component, "node", "left").select("mark", F.coalesce("component", "node").alias("component"))
-    return marked.join(by_mark, "mark", "left").select(
+    found = nodes.join(component, F.col("id") == F.col("node"), "left").select("mark", F.coalesce("component", "id").alias("component"))
+    return marked.join(found, "mark", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
