@@ -2,7 +2,8 @@
 
 A line fails when it looks like navigation (items between separators), lacks the
 punctuation of prose (no sentence ends in it, or marks stuck to most of its words), or consists of
-boilerplate phrases to a fair part. A document is rejected when its failing lines hold too many of its words,
+boilerplate phrases to a fair part. Scripts without sentence marks need none, and program code is
+not held to the punctuation of prose. A document is rejected when its failing lines hold too many of its words,
 when it is very short, or when much of it repeats itself.
 """
 
@@ -20,13 +21,35 @@ from yearpanel.llm.corpora import SPACES, per_text, split_words
 SYMBOLS = "#*$%&|<>"
 #: Marks that stand between the items of a menu.
 SEPARATORS = "|›»•·"
-#: A mark that ends a sentence in common scripts, before white space or a closing mark.
-SENTENCE_END = re.compile(r"[.!?:;…।؟](?=[\s\"')\]}”’»]|$)|[。！？]")
-#: Phrases of page furniture.
+#: A mark that ends a sentence: a Western one before white space or a closing mark, or one of another script.
+SENTENCE_END = re.compile(r"[.!?:;](?=[\s\"')\]}”’»]|$)|[…।॥؟۔։።፧፨።༎།။៕។᠃。！？｡．]")
+#: Letters of scripts that write sentences without marks: Thai and Lao.
+UNMARKED = re.compile("[\u0e01-\u0eff]")
+#: What lines of program code have and prose rarely has: a closing brace or semicolon, a block's head,
+#: an assignment, a call, an import, a comment or a shell variable.
+CODE_LINE = re.compile(
+    r"[{};]\s*$|^\s*[)\]]+[,;]?\s*$|^\s*(?:def|class|if|elif|for|while|with|else|try|except|finally)\b.*:\s*$"
+    r"|^\s*[\w.\[\]\"':*& ]*[\w\])\"']\s?(?:[-+*/%|&^:]?=)\s?[\w\"'(\[{&*-]|^\s*(?:return |await )?[\w.]+\([^)]*\)?,?$"
+    r"|^\s*(?:import [\w.]+$|from [\w.]+ import |#include\b|return\b[^.]*$|//|/\*|\*/|#!|# )"
+    r"|\$[A-Za-z_({]|;\s*(?:do|then)$|^\s*(?:done|fi|esac|end)$"
+)
+#: Phrases of page furniture: cookie and consent notes, legal footers, sign-up and sharing prompts.
 BOILERPLATE = (
-    "accept cookies", "all rights reserved", "click here", "enable javascript", "lorem ipsum",
-    "privacy policy", "sign up for our newsletter", "terms of service", "terms of use",
-    "use of cookies",
+    "accept all cookies", "accept cookies", "add to cart", "all rights reserved", "already have an account",
+    "back to top", "by continuing to use this site", "click here", "cookie policy", "cookie settings",
+    "create an account", "enable javascript", "follow us on", "forgot your password", "javascript is disabled",
+    "leave a comment", "log in to", "lorem ipsum", "manage preferences", "powered by wordpress", "privacy policy",
+    "read more", "share on facebook", "share on twitter", "share this", "sign up for our newsletter", "skip to content",
+    "skip to main content", "subscribe to our newsletter", "terms and conditions", "terms of service", "terms of use",
+    "use of cookies", "we use cookies", "your email address will not be published",
+    # German
+    "alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "newsletter abonnieren", "wir verwenden cookies",
+    # French
+    "accepter les cookies", "mentions légales", "politique de confidentialité", "tous droits réservés",
+    # Spanish
+    "aceptar cookies", "aviso legal", "política de privacidad", "todos los derechos reservados", "utilizamos cookies",
+    # Italian and Portuguese
+    "informativa sulla privacy", "tutti i diritti riservati", "política de privacidade", "todos os direitos reservados",
 )
 
 
@@ -69,10 +92,15 @@ def line_fails(line: str, n_words: int, rules: LineRules, marks: str) -> bool:
         sum(counts.get(mark, 0) for mark in SEPARATORS) > rules.max_separators * n_words
         or sum(counts.get(mark, 0) for mark in SYMBOLS) > rules.max_symbols * n_words
         or counts.get("!", 0) > max(1, rules.max_exclamations * n_words)
-        or SENTENCE_END.search(line) is None
+        or SENTENCE_END.search(line) is None and 2 * len(UNMARKED.findall(line)) < len(line.strip())
     )
 
 
+def is_code(lines: list[str]) -> bool:
+    """Whether most of the lines, and at least three, look like program code."""
+    return sum(CODE_LINE.search(line) is not None for line in lines) >= max(3, len(lines) / 2)
+
+
 def judge(text: str | None, rules: LineRules) -> tuple:
     """All columns of ``apply_line_rules`` for one text."""
     text = text or ""
@@ -81,6 +109,8 @@ def judge(text: str | None, rules: LineRules) -> tuple:
     full = [(line, n) for line in lines if (n := len(line.encode().split()))]
     marks = "".join(mark for mark in {*SEPARATORS, *SYMBOLS, "!"} if mark in text)
     failing = {line for line, n in full if line_fails(line, n, rules, marks)}
+    if failing and is_code([line for line, _ in full]):
+        failing.clear()
     lowered = text.lower()
     if phrases := [phrase for phrase in BOILERPLATE if phrase in lowered]:
         failing |= {
