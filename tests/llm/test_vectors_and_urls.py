@@ -101,6 +101,32 @@ def test_relative_aliases_belong_to_their_page(spark):
     assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block"}
 
 
+def test_only_real_tags_name_aliases(spark):
+    tag = '<link rel="canonical" href="http://a.net/{}">'
+    pages = {
+        f"<!-- {tag.format(1)} -->": None, f"<!-- open {tag.format(2)}": None, f"<!-- -> -- > {tag.format(3)} -->": None,
+        f"<SCRIPT type=x>var s = '{tag.format(4)}';</script >": None, f"<title>{tag.format(5)}</title>": None,
+        f"<!-- {tag.format(6)} -->\n<style>\n</style>{tag.format(7)}": "http://a.net/7",
+        f"<!-- <script> -->{tag.format(8)}<script></script>": "http://a.net/8",
+        tag.format("?a=1&amp;b=2"): "http://a.net/?a=1&b=2", tag.format("?a=1&b=2"): "http://a.net/?a=1&b=2",
+        tag.format("&#47;&#x2F;&#X2f;&#233;&#x1F642;"): "http://a.net////é🙂", tag.format("&#38;lt;"): "http://a.net/&lt;",
+        tag.format("&amp;quot;&quot;&#0;&#x110000;"): 'http://a.net/&quot;"&#0;&#x110000;',
+        '<meta http-equiv="refresh" content="0; url=/next?x=1&amp;y=2">': "http://b.com/next?x=1&y=2",
+        "<!-- a " * 20_000: None, "": None,
+    }
+    rows = [(f"http://b.com/{i}?", html) for i, html in enumerate(pages)] + [("http://b.com/none", None)]
+    found = url_filter.page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url: r.alias for r in found} == {url: a for (url, _), a in zip(rows, pages.values(), strict=False) if a}
+
+
+def test_odd_page_tables(spark):
+    schema = "page_id long, url string, html string, host string, rule string, component long"
+    rows = [(1, "http://a.net/", None, "x", "y", 1), (1, "http://a.net/", None, "x", "y", 1), (None, None, "", None, None, None)]
+    for pages, n in ((spark.createDataFrame(rows, schema), 3), (spark.createDataFrame([], schema), 0)):
+        judged = url_filter.judge_urls(pages, (("block", "net/"),), url_filter.page_links(pages))
+        assert [r.verdict for r in judged.orderBy("page_id").collect()] == ["allow", "block", "block"][:n]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

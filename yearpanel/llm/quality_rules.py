@@ -29,7 +29,7 @@ UNMARKED = re.compile("[\u0e01-\u0eff]")
 #: an assignment, a call, an import, a comment or a shell variable.
 CODE_LINE = re.compile(
     r"[{};]\s*$|^\s*[)\]]+[,;]?\s*$|^\s*(?:def|class|if|elif|for|while|with|else|try|except|finally)\b.*:\s*$"
-    r"|^\s*[\w.\[\]\"':*& ]*[\w\])\"']\s?(?:[-+*/%|&^:]?=)\s?[\w\"'(\[{&*-]|^\s*(?:return |await )?[\w.]+\([^)]*\)?,?$"
+    r"|^[\s\w.\[\]\"':*&]*[\w\])\"']\s?(?:[-+*/%|&^:]?=)\s?[\w\"'(\[{&*-]|^\s*(?:return |await )?[\w.]+\([^)]*\)?,?$"
     r"|^\s*(?:import [\w.]+$|from [\w.]+ import |#include\b|return\b[^.]*$|//|/\*|\*/|#!|# )"
     r"|\$[A-Za-z_({]|;\s*(?:do|then)$|^\s*(?:done|fi|esac|end)$"
 )

@@ -22,6 +22,28 @@ ALIAS_TAGS = (
     (r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\s\"'>]+)"),
     (r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", r"(?i)\burl\s*=\s*[\"']?([^\s\"'>]+)"),
 )
+#: Parts of a page whose content is no markup: comments, and elements that hold plain text. Open ones reach to its end.
+NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|textarea|template)\b.*?(?:</\1\s*>|\z)"
+#: Entities with a name that URLs in attributes hold; the ampersand comes last, so that nothing is decoded twice.
+ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
+
+
+def decoded(attribute: Column) -> Column:
+    """An attribute's value with its entities replaced; numbers that name no character stay."""
+    def character(entity: Column) -> Column:
+        digits = F.regexp_extract(entity, "([0-9A-Fa-f]+);", 1)
+        base = F.when(F.lower(F.substring(entity, 3, 1)) == "x", F.conv(digits, 16, 10)).otherwise(digits)
+        code = base.cast("long")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        return F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(entity)
+
+    numbers = F.array_distinct(F.regexp_extract_all(attribute, F.lit("(?i)&#(?:x[0-9a-f]{1,6}|[0-9]{1,7});"), F.lit(0)))
+    # A decoded ampersand must not start another entity, so it waits as &amp; for the last step.
+    value = F.aggregate(numbers, attribute, lambda text, entity: F.replace(
+        text, entity, F.when(character(entity) == "&", "&amp;").otherwise(character(entity))))
+    for name, meaning in ENTITIES:
+        value = F.replace(value, F.lit(name), F.lit(meaning))
+    return value
 
 
 def host_of(url: Column) -> Column:
@@ -72,14 +94,17 @@ def resolved(target: Column, page: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """Links (url, alias) from the canonical and refresh tags of ``pages`` (url, html).
 
-    Relative targets are resolved against the page's URL.
+    Tags in comments, scripts and other plain text don't count. Relative targets are resolved
+    against the page's URL.
     """
+    markup = F.regexp_replace("html", NOT_MARKUP, " ")
     targets = [
-        F.regexp_extract(F.regexp_extract("html", tag, 0), attribute, 1)
+        decoded(F.regexp_extract(F.regexp_extract("markup", tag, 0), attribute, 1))
         for tag, attribute in ALIAS_TAGS
     ]
     named = F.filter(F.array(*targets), lambda target: target != "")
-    return pages.select("url", F.explode(F.transform(named, lambda t: resolved(t, F.col("url")))).alias("alias"))
+    tagged = pages.where(F.col("html").rlike("(?i)canonical|http-equiv")).select("url", markup.alias("markup"))
+    return tagged.select("url", F.explode(F.transform(named, lambda t: resolved(t, F.col("url")))).alias("alias"))
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], links: DataFrame) -> DataFrame:
