@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from yearpanel.operators import analyses as A
 from yearpanel.operators import approx as X
 from yearpanel.operators import cleaning as C
+from yearpanel.operators import economy as E
 from yearpanel.operators import forecast as FC
 from yearpanel.operators import grouped as G
 from yearpanel.operators import harmonise as H
 from yearpanel.operators import history as HIST
+from yearpanel.operators import provenance as P
 from yearpanel.operators import quality as Q
 from yearpanel.operators import releases as REL
 from yearpanel.operators import report as R
@@ -332,6 +334,22 @@ def indicator_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return FC.indicator_correlation(merged_panel(spark, folder))
 
 
+def economy_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    return E.economy_ratios(merged_panel(spark, folder))
+
+
+def growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return E.growth_drivers(merged_panel(spark, folder))
+
+
+def source_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    return P.source_withdrawals(wide_rows(spark, folder), source_files(spark, folder))
+
+
+def revision_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return P.revision_by_source(wide_rows(spark, folder), source_files(spark, folder))
+
+
 def file_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
     validation = JSON.json_doc_validation(json_docs(spark, folder))
     return REL.file_manifest_check(
