@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import same_rows
-from yearpanel.operators import analyses_sql, economy_sql, history_sql, releases_sql, requests_sql
+from yearpanel.operators import analyses_sql, economy_sql, history_sql, long_series_sql, releases_sql, requests_sql
 from yearpanel.plans import jobs
 
 TABLES = ("wide_rows", "csv_lines", "json_docs", "source_files", "report_requests")
@@ -58,6 +58,7 @@ CASES = {
     "fill_series_gaps": history_sql.FILL_SERIES_GAPS_SQL,
     "growth_rate_annualised": history_sql.GROWTH_RATE_ANNUALISED_SQL,
     "indicator_correlation": history_sql.INDICATOR_CORRELATION_SQL,
+    "downturn_episodes": long_series_sql.DOWNTURN_EPISODES_SQL,
     "economy_ratios": economy_sql.ECONOMY_RATIOS_SQL,
     "growth_drivers": economy_sql.GROWTH_DRIVERS_SQL,
     "source_withdrawals": economy_sql.SOURCE_WITHDRAWALS_SQL,

@@ -20,6 +20,7 @@ from yearpanel.operators import forecast as FC
 from yearpanel.operators import grouped as G
 from yearpanel.operators import harmonise as H
 from yearpanel.operators import history as HIST
+from yearpanel.operators import long_series as LS
 from yearpanel.operators import provenance as P
 from yearpanel.operators import quality as Q
 from yearpanel.operators import releases as REL
@@ -350,6 +351,19 @@ def revision_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return P.revision_by_source(wide_rows(spark, folder), source_files(spark, folder))
 
 
+def downturn_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return LS.downturn_episodes(merged_panel(spark, folder))
+
+
+def spliced_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged panel at one level. The rows of all uploads are stored, as four steps read them."""
+    released = write_table(
+        REL.released_rows(wide_rows(spark, folder), source_files(spark, folder)),
+        f"{run_dir(spark, 'spliced_panel')}/released",
+    )
+    return LS.spliced_panel(released)
+
+
 def file_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
     validation = JSON.json_doc_validation(json_docs(spark, folder))
     return REL.file_manifest_check(
