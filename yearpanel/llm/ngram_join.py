@@ -55,9 +55,9 @@ def cut_into_segments(sets: DataFrame) -> DataFrame:
     """
     grams = sets.select("node", "size", F.explode("grams").alias("gram"))
     # N-grams are ordered by classes of their frequency, then by hash.
-    shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").withColumn(
+    shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").withColumn(
         "rarity", F.floor(4 * F.log2("n")).cast("int")
-    )
+    ), "shared")
     weights = shared.groupBy("rarity").agg(F.sum("n").alias("weight"))
     upto = Window.orderBy("rarity")  # some hundred rows: one for each class
     place = lambda sum_: F.floor(sum_ * FRAGMENTS / (F.sum("weight").over(Window.partitionBy()) + 1)).cast("int")
@@ -130,15 +130,16 @@ def pairs_apart(segments: DataFrame, component: DataFrame, percent: int) -> Data
             "node", "component", "size", (F.col("in_all") - F.col("before") - F.col("at")).alias("left"),
         ), "starts",
     )
-    main = starts.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+    main = stored(starts.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.max_by("component", "n").alias("main"), F.count("*").alias("components")
-    ).where("components > 1")
+    ).where("components > 1").select("key", "main"), "meeting_keys")
+    meeting = stored(starts.join(main, "key"), "meeting")
     side = lambda rows, name, own, partner: rows.select(
         "key", F.col(own).alias("class_a"), F.col(partner).alias("class_b"),
         *[F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "size", "left")],
     )
-    seeking = side(starts.join(main, "key").where("component != main"), "a", "own", "partner")
-    pairs = seeking.join(side(starts, "b", "partner", "own"), ["key", "class_a", "class_b"]).where(
+    seeking = side(meeting.where("component != main"), "a", "own", "partner")
+    pairs = seeking.join(side(meeting, "b", "partner", "own"), ["key", "class_a", "class_b"]).where(
         (F.col("component_a") != F.col("component_b"))
         & (F.least("left_a", "left_b") * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
     )
@@ -175,9 +176,10 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     whole = per_text(
         members.join(docs, F.col("node") == F.col("doc_id")), ["node", "size"],
         lambda text: (shingles(text, hashes).view(np.int64),), "grams array<long>",
-    ).where(F.size("grams") == F.col("size")).dropDuplicates(["node"])
+    ).where(F.size("grams") == F.col("size"))
     sets = stored(whole, "sets")
-    sets = stored(in_company(sets, own_grams(sets, "grams"), percent), "linkable")
+    # Repeated rows of one doc_id go here, where the sets are dealt by node anyway.
+    sets = stored(in_company(sets, own_grams(sets, "grams"), percent).dropDuplicates(["node"]), "linkable")
     segments = stored(cut_into_segments(sets), "segments")
 
     links = stored(similar_pairs(pairs_with_hubs(segments), segments, percent), "links")
