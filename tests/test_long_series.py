@@ -82,3 +82,9 @@ def test_downturns_by_hand(spark):
         ("fell twice", 2008, 7.0, 2010, 6.0, -14.29, 2012),
         ("never back", 2000, inf, 2004, 1.0, -100.0, None),
     ]
+
+
+def test_levels_are_computed_once_per_series(spark):
+    plan = long_series.spliced_panel(spark.createDataFrame([], RELEASED))._jdf.queryExecution().optimizedPlan().toString()
+    levels = [line for line in plan.splitlines() if "map_concat" in line]
+    assert len(levels) == 1 and "Generate" in levels[0]
