@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from yearpanel.operators import quality
 from yearpanel.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -58,3 +59,16 @@ def test_range_analyses_read_only_their_years(spark, folder):
     df.collect()
     text = plan(df)
     assert "y2000" in text and "y2020" in text and "y1999" not in text and "y2021" not in text
+
+
+def optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_country_years_are_not_counted_on_copies_for_each_measure(spark):
+    panel = spark.createDataFrame(
+        [("A", "I", 2000, 1, 5.0), ("A", "I", 2000, 2, 5.0), ("A", "I", 2000, 2, 6.0), ("B", "I", 2000, 1, 5.0)],
+        "country string, indicator_code string, year int, file_id long, value double")
+    found = quality.duplicate_country_years(panel)
+    assert "Expand" not in optimized(found)
+    assert [tuple(r) for r in found.collect()] == [("A", "I", 2000, 3, 2, 2, 5.0, 6.0)]
