@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from yearpanel.operators import quality
+from yearpanel.operators import history, quality
 from yearpanel.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -72,3 +72,10 @@ def test_repeated_country_years_are_not_counted_on_copies_for_each_measure(spark
     found = quality.duplicate_country_years(panel)
     assert "Expand" not in optimized(found)
     assert [tuple(r) for r in found.collect()] == [("A", "I", 2000, 3, 2, 2, 5.0, 6.0)]
+
+
+def test_past_rankings_join_the_history_once(spark):
+    periods = spark.createDataFrame([], "continent string, year int, country string, value double, "
+                                        "valid_from timestamp, valid_to timestamp")
+    moments = spark.createDataFrame([], "request_id long, continent string, year int, at timestamp")
+    assert optimized(history.rankings_at(periods, moments)).count("Join ") == 2
