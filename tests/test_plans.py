@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from yearpanel.operators import history, quality
+from yearpanel.operators import history, quality, releases, uploads
 from yearpanel.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -79,3 +79,13 @@ def test_past_rankings_join_the_history_once(spark):
                                         "valid_from timestamp, valid_to timestamp")
     moments = spark.createDataFrame([], "request_id long, continent string, year int, at timestamp")
     assert optimized(history.rankings_at(periods, moments)).count("Join ") == 2
+
+
+def test_records_are_dealt_evenly_before_their_years_are_merged(spark):
+    wide = spark.createDataFrame([], "file_id long, row_no int, country string, country_code string, indicator_name string, "
+                                     "indicator_code string, continent string, notes string, y2000 string, y2001 string")
+    files = spark.createDataFrame([], "file_id long, published_at timestamp")
+    lines = spark.createDataFrame([], "file_id long, line_no int, line string")
+    docs = spark.createDataFrame([], "file_id long, body string")
+    assert "RebalancePartitions" in releases.released_rows(wide, files)._jdf.queryExecution().analyzed().toString()
+    assert "RebalancePartitions" in uploads.upload_rows(wide, lines, docs)._jdf.queryExecution().analyzed().toString()
