@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from yearpanel.operators import history, quality, releases, uploads
+from yearpanel.operators import history, provenance, quality, releases, uploads
 from yearpanel.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
@@ -89,3 +89,30 @@ def test_records_are_dealt_evenly_before_their_years_are_merged(spark):
     docs = spark.createDataFrame([], "file_id long, body string")
     assert "RebalancePartitions" in releases.released_rows(wide, files)._jdf.queryExecution().analyzed().toString()
     assert "RebalancePartitions" in uploads.upload_rows(wide, lines, docs)._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("query", [
+    releases.latest_release_panel, provenance.source_withdrawals, provenance.revision_by_source,
+])
+def test_releases_are_compared_before_their_years_are_unpivoted(spark, query):
+    wide = spark.createDataFrame([], "file_id long, row_no int, country string, country_code string, indicator_name string, "
+                                     "indicator_code string, continent string, notes string, y2000 string, y2001 string")
+    files = spark.createDataFrame([], "file_id long, published_at timestamp, source_name string")
+    plan = query(wide, files)._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.index("Expand") < plan.index("Window")
+    assert "Window" not in plan[:plan.index("Expand")]
+
+
+def test_newest_value_of_each_year_wins_and_copies_count_once(spark):
+    # Made-up records: the later release lacks 2001, and one record landed twice.
+    wide = spark.createDataFrame(
+        [(1, 1, "A", "AA", "I", "i", "Asia", "5", "6"), (2, 1, "A", " AA ", "I", "i", "Asia", "7", ".."),
+         (2, 1, "A", " AA ", "I", "i", "Asia", "7", "..")],
+        "file_id long, row_no int, country string, country_code string, indicator_name string, "
+        "indicator_code string, continent string, y2000 string, y2001 string")
+    files = spark.sql("select * from values (1L, timestamp'2020-01-01', 'p'), (2L, timestamp'2021-01-01', 'q') "
+                      "as t(file_id, published_at, source_name)")
+    latest = releases.latest_release_panel(wide, files).select("country_code", "year", "value", "file_id")
+    assert sorted(map(tuple, latest.collect())) == [("AA", 2000, 7.0, 2), ("AA", 2001, 6.0, 1)]
+    fallback = provenance.source_withdrawals(wide, files).select("year", "value", "fallback_value", "fallback_source")
+    assert sorted(map(tuple, fallback.collect())) == [(2000, 7.0, 5.0, "p"), (2001, 6.0, None, None)]
