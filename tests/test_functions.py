@@ -39,6 +39,14 @@ def test_cells_kept_and_dropped(spark):
     assert all(v is None or v <= 0 for v in values[len(kept):])
 
 
+def test_bare_numbers_are_read_before_anything_is_stripped(spark):
+    # Made-up cells: what follows or surrounds a number may be a line end or a wide space.
+    cells = ["12\n", "12\r\n", "12\u0085", "\u200312\u2029", "12 d", "12\n3", " inf\n"]
+    assert one_column(spark, cells, parse_number, "string") == [12.0, 12.0, 12.0, 12.0, None, None, float("inf")]
+    plan = str(parse_number("x")).lower()
+    assert 0 < plan.index("rlike") < plan.index("trim")
+
+
 def test_cell_classes(spark):
     cells = [None, "", "  ", "..", " .. ", "12", "0", "-3", "-inf", "NaN", "1,000", "1d"]
     got = one_column(spark, cells, cell_class, "string")
