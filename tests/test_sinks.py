@@ -49,6 +49,13 @@ def test_panel_partitioned_by_year_prunes_to_the_years_read(spark, panel, scratc
     assert one_year.count() == panel.where("year = 2015").count()
 
 
+def test_years_can_be_written_where_their_rows_are(spark, scratch):
+    rows = spark.range(0, 40, numPartitions=2).selectExpr("id", "cast(2000 + id % 2 as int) year")
+    stored = write_table(rows, f"{scratch}/panel", partition_by=["year"], gather=False)
+    assert same_rows(stored.collect(), rows.collect())
+    assert len(stored.inputFiles()) == 4
+
+
 def test_grouped_results_keep_empty_names(spark, scratch):
     sizes = spark.createDataFrame([("", 1), ("a/b", 2), ("a/b", 3)], "code string, size int")
     names = spark.createDataFrame([("", "x")], "code string, name string")

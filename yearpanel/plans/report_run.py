@@ -22,10 +22,10 @@ REPORT_KEYS = (
 DEFAULT_INDICATOR = "EOP.CUR.USD"
 
 
-def stored_panel(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The columns that analyses read, written once as a table partitioned by year."""
+def stored_panel(panel: DataFrame, by: Sequence[str] = (), gather: bool = True) -> DataFrame:
+    """The columns that analyses read, written once as a table partitioned by year (see ``write_table``)."""
     needed = panel.select(*by, "country", "continent", "value", "year")
-    return write_table(needed, f"{run_dir(panel.sparkSession, 'report_panel')}/panel", partition_by=["year"])
+    return write_table(needed, f"{run_dir(panel.sparkSession, 'report_panel')}/panel", partition_by=["year"], gather=gather)
 
 
 def run_report(

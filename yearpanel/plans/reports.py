@@ -106,10 +106,9 @@ def report_per_indicator(spark: SparkSession, folder: str, params: ReportParams
     has one folder with its results. Counts cover every (indicator, analysis) pair, 0 for an
     empty result.
     """
-    panel = C.clean_wide_rows(load_table(spark, folder, "wide_rows")).where(
-        F.col("indicator_code").isNotNull()
-    )
-    panel = stored_panel(panel, ["indicator_code"])
+    # Records are dealt out while they are one row each; their years then stay where they are.
+    wide = C.even_parts(load_table(spark, folder, "wide_rows").where(F.col("indicator_code").isNotNull()))
+    panel = stored_panel(C.clean_wide_rows(wide), ["indicator_code"], gather=False)
     results = run_report(panel, params, by=["indicator_code"])
     stored = write_grouped(results, f"{out or run_dir(spark, 'report_indicator')}/results", "indicator_code")
     return grouped_counts(stored, panel.select("indicator_code").distinct(), "indicator_code")
