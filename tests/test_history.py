@@ -119,3 +119,10 @@ def test_later_values_do_not_enter_forecasts(spark):
     assert len(found) == 15 and found["b", "I", 2021].actual is None
     assert found["a", None, 2024].forecast == pytest.approx(found["a", None, 2024].actual)
     assert forecast.forecast_values(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_trends_are_aggregated_without_sorting_the_panel(spark, capsys):
+    schema = "country_code string, indicator_code string, year int, value double"
+    forecast._trends(spark.createDataFrame([("a", "I", 2000, 1.0)], schema), until=2019, least=1).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -58,14 +58,15 @@ def _trends(history: DataFrame, until: int, least: int) -> DataFrame:
 
     own is the series' mean growth a year in logarithms, usual the median of its indicator's.
     """
-    end = lambda pick: pick(F.struct("year", "value"))
+    # Plain numbers are aggregated by hashing; structs would make every task sort all rows it reads.
     series = history.where(F.col("year") <= until).groupBy(*SERIES).agg(
-        F.count("*").alias("n"), end(F.min).alias("first"), end(F.max).alias("last")
+        F.count("*").alias("n"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("value", "year").alias("first_value"), F.max_by("value", "year").alias("last_value"),
     ).where(F.col("n") >= least)
-    years = F.greatest(F.col("last.year") - F.col("first.year"), F.lit(1))
+    years = F.greatest(F.col("last_year") - F.col("first_year"), F.lit(1))
     series = series.select(
-        *SERIES, F.col("last.year").alias("last_year"), F.log("last.value").alias("last_log"),
-        ((F.log("last.value") - F.log("first.value")) / years).alias("own"),
+        *SERIES, "last_year", F.log("last_value").alias("last_log"),
+        ((F.log("last_value") - F.log("first_value")) / years).alias("own"),
     )
     usual = series.groupBy(F.col("indicator_code").alias("_indicator")).agg(F.percentile_approx("own", 0.5).alias("usual"))
     return series.join(usual, F.col("indicator_code").eqNullSafe(F.col("_indicator"))).drop("_indicator")
@@ -101,17 +102,18 @@ def forecast_values(latest: DataFrame, until: int = 2019, ahead: int = 5, least:
     """
     finite = latest.where(F.col("value") < float("inf"))
     share = fitted_own_share(finite, until, ahead, least)
-    coming = F.explode(F.sequence(F.lit(until + 1), F.lit(until + ahead)))
-    forecasts = _trends(finite, until, least).withColumn("year", coming).select(
-        *SERIES, "year", _expected(F.col("year"), F.lit(share)).alias("forecast"), F.lit(None).cast("double").alias("actual")
+    coming = range(until + 1, until + ahead + 1)
+    # Series meet their actual values while each is one row. Grouping matches missing indicator codes,
+    # which a join on equality would lose.
+    actual = finite.where(F.col("year").between(until + 1, until + ahead)).select(*SERIES, "year", "value")
+    series = _trends(finite, until, least).unionByName(actual, allowMissingColumns=True).groupBy(*SERIES).agg(
+        *[F.max(c).alias(c) for c in ("last_year", "last_log", "own", "usual")],
+        *[F.max(F.when(F.col("year") == year, F.col("value"))).alias(f"actual_{year}") for year in coming],
+    ).where("last_year is not null")
+    years = F.array(*[F.struct(F.lit(year).alias("year"), F.col(f"actual_{year}").alias("actual")) for year in coming])
+    return series.withColumn("at", F.explode(years)).select(
+        *SERIES, "at.year", _expected(F.col("at.year"), F.lit(share)).alias("forecast"), "at.actual"
     )
-    actual = finite.where(F.col("year").between(until + 1, until + ahead)).select(
-        *SERIES, "year", F.lit(None).cast("double").alias("forecast"), F.col("value").alias("actual")
-    )
-    # Grouping matches missing indicator codes, which a join on equality would lose.
-    return forecasts.unionByName(actual).groupBy(*SERIES, "year").agg(
-        F.max("forecast").alias("forecast"), F.max("actual").alias("actual")
-    ).where(F.col("forecast").isNotNull())
 
 
 def indicator_correlation(latest: DataFrame) -> DataFrame:
